@@ -18,7 +18,7 @@ DEFAULT_ACTOR = "tidewater"
 
 # CSV settings under which every value reads back as written: quotes doubled inside quoted
 # values, no trimming of leading or trailing spaces, line breaks kept inside quotes, times to the
-# microsecond, and null (unquoted empty) kept apart from the empty string (quoted empty).
+# microsecond. A null is written as an unquoted empty field and an empty string as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -120,8 +120,14 @@ def export_audit(audit_log: DataFrame, out_root: str, run_date: dt.date = DEFAUL
     return path
 
 
+# Reading keeps the two apart: the parser maps an unquoted empty field to the null marker and a
+# quoted empty field to the empty string, and only the marker becomes null.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["users_audit"]).options(**CSV_OPTIONS).csv(path)
+    """Read an export back with the same values it was written with (null stays null, "" stays "")."""
+    return spark.read.schema(SCHEMAS["users_audit"]).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def audit_export_job(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
