@@ -138,6 +138,21 @@ def merge_state_exact(state: DataFrame) -> DataFrame:
     )
 
 
+def daily_active_users(state: DataFrame) -> DataFrame:
+    """Distinct users per event_date over all event types, from exact state alone.
+
+    The bitmaps of every type and batch of a day are OR-ed per bucket, so a user active in
+    several types counts once; no raw events are read.
+    """
+    return (
+        state.select("event_date", F.explode("user_buckets").alias("b"))
+        .groupBy("event_date", F.col("b.bucket").alias("bucket"))
+        .agg(F.bitmap_count(F.bitmap_or_agg("b.bitmap")).alias("n"))
+        .groupBy("event_date")
+        .agg(F.sum("n").cast("long").alias("active_users"))
+    )
+
+
 def merge_state_sketch(state: DataFrame) -> DataFrame:
     """Final rollup from sketch state: estimated distinct users, exact sums and counts."""
     return (
@@ -186,6 +201,14 @@ WHERE event_time IS NOT NULL
 GROUP BY 1, 2
 """
 
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
+FROM user_events
+WHERE event_time IS NOT NULL
+GROUP BY 1
+"""
+
 EXPIRE_ROLLUP_SQL = """
 SELECT * FROM (
 """ + DAILY_ROLLUP_SQL + """

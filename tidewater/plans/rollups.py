@@ -92,3 +92,10 @@ def expire_rollup_report(spark: SparkSession, data_dir: str, as_of: str = ROLLUP
     kept = expiry.expire_dates(rollup.daily_rollup(read_table(spark, data_dir, "user_events")), "event_date", as_of)
     path = storage.write_snapshot(kept, new_run_dir(spark, "rollup_expired"), partition_by=["event_date"])
     return spark.read.parquet(path).select(*rollup.ROLLUP_COLUMNS)
+
+
+def daily_active_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per day over all event types, merged from stored exact partials only."""
+    path = new_run_dir(spark, "dau_state")
+    write_partial_state(by_ingest_day(read_table(spark, data_dir, "user_events")), path)
+    return rollup.daily_active_users(spark.read.parquet(path))
