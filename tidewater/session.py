@@ -8,6 +8,7 @@ system (HDFS, S3, ABFS ...), never a machine-local path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,20 +56,24 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 
-    Raises when the session names none: writing to a machine-local default would lose data when
-    an executor or the driver host goes away.
+    On a cluster the session must name one: a machine-local default would lose data when an
+    executor or the driver host goes away, so the job refuses to run. In local mode (one
+    machine) a fresh temporary folder is named instead, and used for checkpoints too.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        root = tempfile.mkdtemp(prefix="tidewater-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
