@@ -203,3 +203,19 @@ def test_offset_ids_increase_within_partitions(spark):
     for p in range(3):
         part = [r for r in got if r[0] == p]
         assert [r[2] for r in part] == sorted(r[2] for r in part)
+
+
+def test_insert_with_defaults_and_append_documents(spark):
+    from tidewater.operators import edits
+
+    new = spark.createDataFrame([("ann", "login", T0), ("bob", "logout", T0)], "username string, event_type string, event_time timestamp")
+    cols = ["id", "username", "event_type", "event_time", "sent_to_kafka"]
+    rows = edits.insert_with_defaults(new, cols, {"sent_to_kafka": F.lit(False)}, base_id=40).collect()
+    assert sorted(r.id for r in rows) == [41, 42]
+    assert sorted((r.username, r.event_type, r.sent_to_kafka) for r in rows) == [("ann", "login", False), ("bob", "logout", False)]
+    docs = spark.createDataFrame([("d1", "wine")], "_id string, type string")
+    more = spark.createDataFrame([("d2", 3.5)], "_id string, abv double")
+    merged = edits.append_documents(docs, more).collect()
+    assert sorted((r._id, r.type, r.abv) for r in merged) == [("d1", "wine", None), ("d2", None, 3.5)]
+    updated = edits.update_where(docs, F.col("type") == "wine", {"type": F.lit("red wine")}).collect()
+    assert [r.type for r in updated] == ["red wine"]

@@ -177,3 +177,21 @@ def test_sketch_estimates_within_bound(spark, mid_dir):
         assert all(abs(est[k] - n) <= max(2, 0.05 * n) for k, n in exact.items())
     approx = {(r.event_date, r.event_type): r.approx_unique_users for r in rollup.approx_daily_users(events).collect()}
     assert all(abs(approx[k] - n) <= max(2, 0.05 * n) for k, n in exact.items())
+
+
+def test_pairs_formulation_equals_window_formulation(spark, odd_dir, small_dir):
+    from tidewater.sources.tables import read_table
+
+    for folder in (odd_dir, small_dir):
+        events = read_table(spark, folder, "user_events")
+        assert [tuple(r) for r in retention.retention_by_pairs(events).collect()] == [tuple(r) for r in retention.retention_7d(events).collect()]
+    assert [tuple(r) for r in retention.retention_by_pairs(seed(spark)).collect()] == [tuple(r) for r in retention.retention_7d(seed(spark)).collect()]
+
+
+def test_cohort_activity_left_keeps_users_without_range_activity(spark):
+    first = spark.createDataFrame([(1, dt.date(2025, 3, 1)), (2, dt.date(2025, 3, 1))], "user_id long, first_date date")
+    days = spark.createDataFrame([(1, dt.date(2025, 3, 1)), (1, dt.date(2025, 3, 9)), (2, dt.date(2025, 3, 20))], "user_id long, activity_date date")
+    inner = sorted((r.user_id, r.days_diff) for r in retention.cohort_activity(first, days).collect())
+    assert inner == [(1, 0)]
+    left = sorted((r.user_id, r.days_diff) for r in retention.cohort_activity(first, days, how="left").collect())
+    assert left == [(1, 0), (2, None)]

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import ts_literal
+from tidewater.functions.columns import date_label, ts_literal
 from tidewater.operators.expiry import parse_time
 
 DOC_COLUMNS = ["_id", "user_id", "event_type", "event_time", "user_info"]
@@ -75,12 +75,11 @@ def archive_report(users: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     The id list is a single value by definition of the report; for very large runs readers
     should take ids from the archive collection instead.
     """
-    day = parse_time(as_of).date().isoformat()
     ids = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     return ids.agg(
         F.count(F.lit(1)).alias("archived_users_count"),
         F.sort_array(F.collect_list("user_id")).alias("archived_user_ids"),
-    ).select(F.lit(day).alias("date"), "archived_users_count", "archived_user_ids")
+    ).select(date_label(ts_literal(parse_time(as_of))).alias("date"), "archived_users_count", "archived_user_ids")
 
 
 def documents_of(docs: DataFrame, users: DataFrame) -> DataFrame:
