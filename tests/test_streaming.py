@@ -145,3 +145,29 @@ def test_tap_shows_records_without_a_table(spark, small_dir):
     assert shown.count() == expected
     assert set(shown.columns) == {"msg_partition", "msg_offset", "value", "decoded"}
     query.stop()
+
+
+def test_compacted_state_gives_the_same_results(spark, events, odd_dir):
+    parts = split(events, "ingested_at", ingest_cuts(events))
+    run = new_run_dir(spark, "test_cohort_compact")
+    flags, cp, snap = f"{run}/flags", f"{run}/cp", f"{run}/compacted"
+    land_and_run(spark, parts[:2], "user_events", f"{run}/landing", lambda s: cohort_stream.run_cohort_stream(spark, s, flags, cp))
+    cohort_stream.compact_flags(spark, flags, snap)
+    land_and_run(spark, parts[2:], "user_events", f"{run}/landing", lambda s: cohort_stream.run_cohort_stream(spark, s, flags, cp, snap))
+    got = sorted((r.user_id, r.cohort_date, r.has_returned) for r in cohort_stream.read_current_flags(spark, flags, snap).collect())
+    want = sorted((r.user_id, r.cohort_date, r.has_returned) for r in retention.cohort_flags(events).collect())
+    assert got == want
+
+    users = read_table(spark, odd_dir, "app_users")
+    edits = read_table(spark, odd_dir, "app_user_edits")
+    top = edits.agg(F.max("edit_id")).first()[0]
+    eparts = split(edits, "edit_id", [top // 3, 2 * top // 3])
+    run = new_run_dir(spark, "test_audit_compact")
+    paths = (f"{run}/audit", f"{run}/images", f"{run}/cp")
+    land_and_run(spark, eparts[:2], "app_user_edits", f"{run}/landing", lambda s: audit_stream.run_audit_stream(spark, users, s, *paths))
+    audit_stream.compact_images(spark, users, paths[1], f"{run}/compacted")
+    land_and_run(spark, eparts[2:], "app_user_edits", f"{run}/landing",
+                 lambda s: audit_stream.run_audit_stream(spark, users, s, *paths, compacted_path=f"{run}/compacted"))
+    got = sorted(map(tuple, audit_stream.read_audit(spark, paths[0]).collect()), key=repr)
+    want = sorted(map(tuple, audit.audit_changes(users, edits).collect()), key=repr)
+    assert got == want

@@ -10,6 +10,10 @@ micro-batch of edits (in edit_id order):
    very active accounts);
 3. audit rows and the batch's images are written as partition ``batch_id=<n>`` of their tables,
    so a replayed batch rewrites the same rows and a restart continues after the last commit.
+
+``compact_images`` folds the starting table and the logged images into one latest image per
+account, recording the highest batch folded in; a stream given that snapshot reads it plus only
+newer image partitions instead of the whole log.
 """
 
 from __future__ import annotations
@@ -25,16 +29,41 @@ from tidewater.streaming.common import earlier_batches, run_available, write_bat
 IMAGE_COLUMNS = ["id", "edit_id", "op", "name", "email", "role", "updated_at", "changed_at", "changed_by"]
 
 
-def prior_images(spark: SparkSession, users: DataFrame, images_path: str, touched: DataFrame, batch_id: int) -> DataFrame:
+def _latest(images: DataFrame) -> DataFrame:
+    return images.groupBy("id").agg(F.max_by(F.struct("edit_id", *audit.TRACKED), F.col("edit_id")).alias("_l")).select("id", "_l.*")
+
+
+def known_images(spark: SparkSession, users: DataFrame, images_path: str, batch_id: int, compacted_path: str | None = None) -> DataFrame:
+    """(id, edit_id, tracked fields) rows known before ``batch_id``: base rows and logged images."""
+    folded = None
+    if compacted_path and storage.path_exists(spark, compacted_path):
+        snapshot = spark.read.parquet(compacted_path)
+        folded = snapshot.agg(F.max("folded_upto")).first()[0]
+        known = snapshot.select("id", "edit_id", *audit.TRACKED)
+    else:
+        known = users.select("id", F.lit(FIRST_SEQ).cast("long").alias("edit_id"), *audit.TRACKED)
+    if storage.path_exists(spark, images_path):
+        logged = earlier_batches(spark.read.parquet(images_path), batch_id)
+        if folded is not None:
+            logged = logged.where(F.col("batch_id") > F.lit(int(folded)))
+        known = known.unionByName(logged.select("id", "edit_id", *audit.TRACKED))
+    return known
+
+
+def prior_images(
+    spark: SparkSession, users: DataFrame, images_path: str, touched: DataFrame, batch_id: int, compacted_path: str | None = None
+) -> DataFrame:
     """Latest known image (tracked fields) of each touched account before this batch."""
-    base = users.join(touched, "id", "left_semi").select(
-        "id", F.lit(FIRST_SEQ).cast("long").alias("edit_id"), *audit.TRACKED
-    )
-    if not storage.path_exists(spark, images_path):
-        return base
-    logged = earlier_batches(spark.read.parquet(images_path), batch_id).join(touched, "id", "left_semi")
-    last = logged.groupBy("id").agg(F.max_by(F.struct("edit_id", *audit.TRACKED), F.col("edit_id")).alias("_l")).select("id", "_l.*")
-    return base.unionByName(last)
+    known = known_images(spark, users, images_path, batch_id, compacted_path).join(touched, "id", "left_semi")
+    return _latest(known)
+
+
+def compact_images(spark: SparkSession, users: DataFrame, images_path: str, out_path: str, previous_compacted: str | None = None) -> int:
+    """Write one latest image per account (starting table plus logged images) with ``folded_upto``."""
+    high = spark.read.parquet(images_path).agg(F.max("batch_id")).first()[0]
+    latest = _latest(known_images(spark, users, images_path, int(high) + 1, previous_compacted))
+    storage.write_snapshot(latest.withColumn("folded_upto", F.lit(int(high)).cast("long")), out_path)
+    return int(high)
 
 
 def batch_audit_rows(prior: DataFrame, edits: DataFrame) -> DataFrame:
@@ -49,13 +78,16 @@ def batch_audit_rows(prior: DataFrame, edits: DataFrame) -> DataFrame:
     return audit.audit_rows_from_images(imaged)
 
 
-def run_audit_stream(spark: SparkSession, users: DataFrame, edits: DataFrame, audit_path: str, images_path: str, checkpoint: str) -> None:
+def run_audit_stream(
+    spark: SparkSession, users: DataFrame, edits: DataFrame, audit_path: str, images_path: str, checkpoint: str,
+    compacted_path: str | None = None,
+) -> None:
     """Consume the available edits into audit rows, keeping the image log as state."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
         feed = df.select(*IMAGE_COLUMNS)
         touched = feed.select("id").distinct()
-        prior = prior_images(spark, users, images_path, touched, batch_id)
+        prior = prior_images(spark, users, images_path, touched, batch_id, compacted_path)
         write_batch(batch_audit_rows(prior, feed), audit_path, batch_id)
         write_batch(feed, images_path, batch_id)
 

@@ -16,6 +16,10 @@ Each micro-batch:
    earlier batches, so it writes the same rows again).
 
 Readers take the highest version per user (``operators.retention.latest_version``).
+
+As versions accumulate, ``compact_flags`` folds them into one row per user and records the
+highest batch folded in; a stream given that snapshot looks up the snapshot plus only the
+newer batch partitions, so each batch reads state in proportion to users, not to history.
 """
 
 from __future__ import annotations
@@ -69,14 +73,35 @@ def next_versions(batch_dates: DataFrame, previous: DataFrame | None, version: i
     )
 
 
-def run_cohort_stream(spark: SparkSession, events: DataFrame, flags_path: str, checkpoint: str) -> None:
+def stored_state(spark: SparkSession, flags_path: str, batch_id: int, compacted_path: str | None = None) -> DataFrame | None:
+    """Every stored state row written before ``batch_id``: a compacted snapshot plus newer versions."""
+    parts = []
+    folded = None
+    if compacted_path and storage.path_exists(spark, compacted_path):
+        snapshot = spark.read.parquet(compacted_path)
+        folded = snapshot.agg(F.max("folded_upto")).first()[0]
+        parts.append(snapshot.select(*STATE_COLUMNS))
+    if storage.path_exists(spark, flags_path):
+        versions = earlier_batches(spark.read.parquet(flags_path), batch_id)
+        if folded is not None:
+            versions = versions.where(F.col("batch_id") > F.lit(int(folded)))
+        parts.append(versions.select(*STATE_COLUMNS))
+    if not parts:
+        return None
+    state = parts[0]
+    for extra in parts[1:]:
+        state = state.unionByName(extra)
+    return state
+
+
+def run_cohort_stream(spark: SparkSession, events: DataFrame, flags_path: str, checkpoint: str, compacted_path: str | None = None) -> None:
     """Consume the available events, appending a new flag version per touched user per batch."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
         dates = earliest_two(df)
         previous = None
-        if storage.path_exists(spark, flags_path):
-            stored = earlier_batches(spark.read.parquet(flags_path), batch_id).select(*STATE_COLUMNS)
+        stored = stored_state(spark, flags_path, batch_id, compacted_path)
+        if stored is not None:
             touched = stored.join(dates.select("user_id"), "user_id", "left_semi")
             previous = latest_version(touched, ["user_id"], "_version")
         write_batch(next_versions(dates, previous, batch_id), flags_path, batch_id)
@@ -84,11 +109,25 @@ def run_cohort_stream(spark: SparkSession, events: DataFrame, flags_path: str, c
     run_available(events, batch, checkpoint, "cohort_stream")
 
 
+def compact_flags(spark: SparkSession, flags_path: str, out_path: str, previous_compacted: str | None = None) -> int:
+    """Write the latest version of every user (from an earlier snapshot plus newer versions) to ``out_path``.
+
+    Returns the highest batch folded in, which the snapshot also records as ``folded_upto``.
+    """
+    high = spark.read.parquet(flags_path).agg(F.max("batch_id")).first()[0]
+    state = stored_state(spark, flags_path, int(high) + 1, previous_compacted)
+    latest = latest_version(state, ["user_id"], "_version")
+    storage.write_snapshot(latest.withColumn("folded_upto", F.lit(int(high)).cast("long")), out_path)
+    return int(high)
+
+
 def read_flag_versions(spark: SparkSession, flags_path: str) -> DataFrame:
     """Every stored version: cohort_date, user_id, has_returned, _version."""
     return spark.read.parquet(flags_path).select(*FLAG_COLUMNS)
 
 
-def read_current_flags(spark: SparkSession, flags_path: str) -> DataFrame:
-    """The latest version of every user."""
-    return latest_version(read_flag_versions(spark, flags_path), ["user_id"], "_version")
+def read_current_flags(spark: SparkSession, flags_path: str, compacted_path: str | None = None) -> DataFrame:
+    """The latest version of every user (from a compacted snapshot plus newer versions, if given)."""
+    high = spark.read.parquet(flags_path).agg(F.max("batch_id")).first()[0]
+    state = stored_state(spark, flags_path, int(high) + 1, compacted_path)
+    return latest_version(state, ["user_id"], "_version").select(*FLAG_COLUMNS)
