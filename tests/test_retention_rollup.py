@@ -195,3 +195,15 @@ def test_cohort_activity_left_keeps_users_without_range_activity(spark):
     assert inner == [(1, 0)]
     left = sorted((r.user_id, r.days_diff) for r in retention.cohort_activity(first, days, how="left").collect())
     assert left == [(1, 0), (2, None)]
+
+
+def test_reconcile_with_stored_state_equals_default(spark, odd_dir):
+    from tidewater.plans import rollups
+    from tidewater.sources.tables import read_table
+
+    events = read_table(spark, odd_dir, "user_events")
+    stored = rollup.merge_state_exact(rollup.rollup_state_exact(rollups.by_ingest_day(events)))
+    with_state = sorted(map(tuple, rollups.rollup_reconcile_report(spark, odd_dir, stored=stored).collect()), key=repr)
+    default = sorted(map(tuple, rollups.rollup_reconcile_report(spark, odd_dir).collect()), key=repr)
+    assert with_state == default
+    assert all(r[-1] for r in default)

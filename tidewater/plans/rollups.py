@@ -79,10 +79,15 @@ def rollup_compact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.merge_state_exact(spark.read.parquet(path))
 
 
-def rollup_reconcile_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Stored aggregates (which outlive raw rows) against a rollup of the raw rows that survive expiry."""
+def rollup_reconcile_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, stored: DataFrame | None = None) -> DataFrame:
+    """Stored aggregates (which outlive raw rows) against a rollup of the raw rows that survive expiry.
+
+    ``stored`` is the stored daily rollup (for example ``rollup.merge_state_exact`` of a state
+    table); by default it is the rollup of every row of ``user_events``, which is what the stored
+    aggregates hold when nothing has expired from them.
+    """
     events = read_table(spark, data_dir, "user_events")
-    stored = rollup.merge_state_exact(rollup.rollup_state_exact(events))
+    stored = rollup.daily_rollup(events) if stored is None else stored
     raw = rollup.daily_rollup(expiry.expire_rows(events, "event_time", as_of, expiry.RAW_EVENT_DAYS, keep_null=False))
     return rollup.reconcile(stored, raw, expiry.first_complete_date(as_of, expiry.RAW_EVENT_DAYS))
 
