@@ -1,7 +1,7 @@
 """Explicit schemas of the activity tables and a reader that applies them.
 
 Reading with a declared schema keeps jobs independent of file-level inference, lets Parquet
-prune columns to what a query selects, and fails fast when a file drifts from the contract.
+prune columns to what a query selects, and fails fast when a file drifts from the declared schema.
 """
 
 from __future__ import annotations
@@ -116,9 +116,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def utc_session(spark: SparkSession) -> SparkSession:
+    """Pin the session time zone to UTC: every date these jobs derive is a UTC calendar date."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table of ``data_dir`` with its declared schema (in a UTC session)."""
+    return utc_session(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -127,7 +134,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     File streams need a directory, so the table's folder is watched with a glob that matches the
     table's own file(s).
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = utc_session(spark).readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
