@@ -171,3 +171,16 @@ def test_compacted_state_gives_the_same_results(spark, events, odd_dir):
     got = sorted(map(tuple, audit_stream.read_audit(spark, paths[0]).collect()), key=repr)
     want = sorted(map(tuple, audit.audit_changes(users, edits).collect()), key=repr)
     assert got == want
+
+
+def test_ingest_batch_without_good_messages(spark):
+    # A made-up batch of undecodable messages followed by a good one.
+    rows = [("logins_ingest", 0, 0, dt.datetime(2025, 3, 1), "{broken"), ("logins_ingest", 0, 1, dt.datetime(2025, 3, 1), None)]
+    good = [("logins_ingest", 0, 2, dt.datetime(2025, 3, 1), '{"user": "a", "event": "login", "timestamp": 1740819751}')]
+    run = new_run_dir(spark, "test_ingest_empty")
+    parts = [spark.createDataFrame(rows, SCHEMAS["topic_messages"]), spark.createDataFrame(good, SCHEMAS["topic_messages"])]
+    land_and_run(spark, parts, "topic_messages", f"{run}/landing",
+                 lambda s: consumers.ingest_logins(spark, s, f"{run}/logins", f"{run}/rejects", f"{run}/cp", base_id=100))
+    out = spark.read.parquet(f"{run}/logins").collect()
+    assert [(r.id, r.username) for r in out] == [(101, "a")]
+    assert spark.read.parquet(f"{run}/rejects").count() == 2
