@@ -57,9 +57,10 @@ def snapshot_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_log_id(spark: SparkSession, log_path: str) -> int:
     """Highest id in the audit log at ``log_path`` (0 when the log does not exist yet)."""
-    if not storage.path_exists(spark, log_path):
+    log = storage.read_existing(spark, log_path)
+    if log is None:
         return 0
-    return int(spark.read.parquet(log_path).agg(F.max("id")).first()[0] or 0)
+    return int(log.agg(F.max("id")).first()[0] or 0)
 
 
 def update_and_log(

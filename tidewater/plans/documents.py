@@ -87,8 +87,9 @@ def archive_run(
     users = spark.read.parquet(users_path)
 
     moving = archive.documents_of(live, users)
-    if storage.path_exists(spark, archive_path):
-        moving = moving.join(spark.read.parquet(archive_path).select("_id"), "_id", "left_anti").select(*live.columns)
+    archived = storage.read_existing(spark, archive_path)
+    if archived is not None:
+        moving = moving.join(archived.select("_id"), "_id", "left_anti").select(*live.columns)
     storage.append_rows(moving, archive_path)
 
     report = write_report(archive.archive_report(users, as_of), report_root, as_of)

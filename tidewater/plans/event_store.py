@@ -54,8 +54,9 @@ def load_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appended_batches(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Batch ids already recorded in the ledger (empty when there is no ledger yet)."""
-    if storage.path_exists(spark, ledger_path):
-        return spark.read.parquet(ledger_path).select("batch_id")
+    ledger = storage.read_existing(spark, ledger_path)
+    if ledger is not None:
+        return ledger.select("batch_id")
     return spark.createDataFrame([], "batch_id long")
 
 

@@ -36,14 +36,15 @@ def _latest(images: DataFrame) -> DataFrame:
 def known_images(spark: SparkSession, users: DataFrame, images_path: str, batch_id: int, compacted_path: str | None = None) -> DataFrame:
     """(id, edit_id, tracked fields) rows known before ``batch_id``: base rows and logged images."""
     folded = None
-    if compacted_path and storage.path_exists(spark, compacted_path):
-        snapshot = spark.read.parquet(compacted_path)
+    snapshot = storage.read_existing(spark, compacted_path) if compacted_path else None
+    if snapshot is not None:
         folded = snapshot.agg(F.max("folded_upto")).first()[0]
         known = snapshot.select("id", "edit_id", *audit.TRACKED)
     else:
         known = users.select("id", F.lit(FIRST_SEQ).cast("long").alias("edit_id"), *audit.TRACKED)
-    if storage.path_exists(spark, images_path):
-        logged = earlier_batches(spark.read.parquet(images_path), batch_id)
+    images = storage.read_existing(spark, images_path)
+    if images is not None:
+        logged = earlier_batches(images, batch_id)
         if folded is not None:
             logged = logged.where(F.col("batch_id") > F.lit(int(folded)))
         known = known.unionByName(logged.select("id", "edit_id", *audit.TRACKED))

@@ -77,12 +77,13 @@ def stored_state(spark: SparkSession, flags_path: str, batch_id: int, compacted_
     """Every stored state row written before ``batch_id``: a compacted snapshot plus newer versions."""
     parts = []
     folded = None
-    if compacted_path and storage.path_exists(spark, compacted_path):
-        snapshot = spark.read.parquet(compacted_path)
+    snapshot = storage.read_existing(spark, compacted_path) if compacted_path else None
+    if snapshot is not None:
         folded = snapshot.agg(F.max("folded_upto")).first()[0]
         parts.append(snapshot.select(*STATE_COLUMNS))
-    if storage.path_exists(spark, flags_path):
-        versions = earlier_batches(spark.read.parquet(flags_path), batch_id)
+    stored = storage.read_existing(spark, flags_path)
+    if stored is not None:
+        versions = earlier_batches(stored, batch_id)
         if folded is not None:
             versions = versions.where(F.col("batch_id") > F.lit(int(folded)))
         parts.append(versions.select(*STATE_COLUMNS))
