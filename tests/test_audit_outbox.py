@@ -163,6 +163,8 @@ MESSAGES = [
     ("logins_ingest", 1, 0, '{"user": "o\\u0027neil \\u0416", "event": "login", "timestamp": 1740819751.8213985, "client": "x"}', None),
     ("logins_outbox", 0, 0, '{"id": 1.5, "username": "u", "event_type": "login", "event_time": 1750000000.0}', "wrong_type"),
     ("logins_outbox", 0, 1, '{"id": 7, "username": "ü", "event_type": "login", "event_time": 1750000000.9}', None),
+    ("logins_outbox", 0, 2, '{"id": 99999999999999999999, "username": "u", "event_type": "login", "event_time": 1}', "wrong_type"),
+    ("logins_outbox", 0, 3, '{"id": 8, "username": "u", "event_type": "login", "event_time": true}', "wrong_type"),
     ("logins_snapshot", 0, 0, '{"user": "s", "event": "login", "timestamp": 1750000000}', None),
     ("other_topic", 0, 0, "not json", None),
 ]
