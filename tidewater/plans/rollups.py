@@ -35,9 +35,14 @@ def rollup_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_partial_state(events: DataFrame, path: str, sketch: bool = False) -> str:
-    """Write per-batch partial state, one partition per batch; a rerun of a batch replaces it."""
+    """Write per-batch partial state, one partition per batch; a rerun of a batch replaces it.
+
+    The state is range-partitioned on (batch_id, event_date) first, so each task writes a
+    contiguous run of batches (a few files per batch folder rather than one per task), and a
+    large batch is still split over several tasks.
+    """
     state = rollup.rollup_state_sketch(events) if sketch else rollup.rollup_state_exact(events)
-    return storage.overwrite_partitions(state, path, ["batch_id"])
+    return storage.overwrite_partitions(state.repartitionByRange("batch_id", "event_date"), path, ["batch_id"])
 
 
 def rollup_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
