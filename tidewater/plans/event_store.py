@@ -79,7 +79,7 @@ def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, qua
         .drop("offer")
     )
     valid, rejected = event_ops.split_valid(fresh)
-    storage.overwrite_partitions(rejected, quarantine_path, ["batch_id"])
+    storage.overwrite_partitions(rejected.repartitionByRange("batch_id"), quarantine_path, ["batch_id"])
     storage.overwrite_partitions(_clustered(valid), store_path, ["event_date", "batch_id"], sort_within=STORE_SORT)
     added = fresh.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("appended_at", F.current_timestamp())
     storage.append_rows(added, ledger_path)
