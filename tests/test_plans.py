@@ -73,3 +73,34 @@ def test_expiry_prunes_date_partitions(spark, small_dir):
     total = store.select("event_date").distinct().count()
     read_parts = kept.select("event_date").distinct().count()
     assert read_parts < total
+
+
+def test_expire_store_keeps_live_rows_and_drops_old_partitions(spark, small_dir):
+    import datetime as dt
+    import os
+
+    run = new_run_dir(spark, "test_expire_store")
+    events = read_table(spark, small_dir, "user_events")
+    event_store.load_events(spark, events, f"{run}/store", f"{run}/q")
+    as_of = dt.datetime(2025, 6, 15, 12, 0, 0)
+    event_store.expire_store(spark, f"{run}/store", f"{run}/expired", as_of)
+    kept = spark.read.parquet(f"{run}/expired")
+    limit = as_of - dt.timedelta(days=30)
+    want = events.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
+    want = want.where((F.col("points_spent").isNull() | (F.col("points_spent") >= 0)) & (F.col("event_time") > F.lit(limit)))
+    assert kept.count() == want.count()
+    dates = sorted(d for d in os.listdir(f"{run}/expired".replace("file:", "")) if d.startswith("event_date="))
+    assert dates[0] == f"event_date={limit.date().isoformat()}"
+
+
+def test_table_streams_from_its_folder(spark, small_dir):
+    from tidewater.sources.tables import stream_table
+
+    run = new_run_dir(spark, "test_stream_table")
+    query = (
+        stream_table(spark, small_dir, "user_logins")
+        .writeStream.format("memory").queryName("logins_stream").option("checkpointLocation", f"{run}/cp").start()
+    )
+    query.processAllAvailable()
+    query.stop()
+    assert spark.table("logins_stream").count() == read_table(spark, small_dir, "user_logins").count()
