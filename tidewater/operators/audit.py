@@ -115,15 +115,20 @@ def update_audit_rows(
     where_column: str,
     where_value,
     changed_at: str | dt.datetime,
-    changed_by: str,
+    changed_by: str | None = None,
 ) -> DataFrame:
-    """Audit rows (without ``id``) for the rows an ``update_where`` actually changes."""
+    """Audit rows (without ``id``) for the rows an ``update_where`` actually changes.
+
+    Rows are stamped with one run time ``changed_at`` and the acting user ``changed_by``
+    (by default the Spark session's current user).
+    """
     hit = F.coalesce(F.col(where_column) == F.lit(where_value), F.lit(False))
     new_value = F.lit(set_value).cast("string")
+    actor = F.current_user() if changed_by is None else F.lit(changed_by)
     return old.where(hit & changed(F.col(set_column).cast("string"), new_value)).select(
         F.col("id").alias("user_id"),
         ts_literal(changed_at).alias("changed_at"),
-        F.lit(changed_by).alias("changed_by"),
+        actor.alias("changed_by"),
         F.lit(set_column).alias("field_changed"),
         F.col(set_column).cast("string").alias("old_value"),
         new_value.alias("new_value"),

@@ -14,7 +14,6 @@ from tidewater.session import new_run_dir
 from tidewater.sources.tables import SCHEMAS, read_table
 
 DEFAULT_RUN_DATE = dt.date(2025, 6, 15)
-DEFAULT_ACTOR = "tidewater"
 
 # CSV settings under which every value reads back as written: quotes doubled inside quoted
 # values, no trimming of leading or trailing spaces, line breaks kept inside quotes, times to the
@@ -73,7 +72,7 @@ def update_and_log(
     where_column: str,
     where_value,
     changed_at: str | dt.datetime,
-    changed_by: str = DEFAULT_ACTOR,
+    changed_by: str | None = None,
 ) -> DataFrame:
     """Write the updated table as a new snapshot and append one audit row per value actually changed.
 
