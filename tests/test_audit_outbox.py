@@ -221,3 +221,14 @@ def test_insert_with_defaults_and_append_documents(spark):
     assert sorted((r._id, r.type, r.abv) for r in merged) == [("d1", "wine", None), ("d2", None, 3.5)]
     updated = edits.update_where(docs, F.col("type") == "wine", {"type": F.lit("red wine")}).collect()
     assert [r.type for r in updated] == ["red wine"]
+
+
+def test_snapshot_replication_twice_doubles_every_row(spark, small_dir):
+    once = outbox_jobs.replicate_snapshot_job(spark, small_dir, runs=1)
+    twice = outbox_jobs.replicate_snapshot_job(spark, small_dir, runs=2)
+    loaded = outbox_jobs.load_outbox_job(spark, small_dir)
+    assert once.count() == loaded.count()
+    from collections import Counter
+
+    single = Counter(map(tuple, once.collect()))
+    assert Counter(map(tuple, twice.collect())) == Counter({k: 2 * v for k, v in single.items()})
