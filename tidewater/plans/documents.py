@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidewater.operators import archive
+from tidewater.operators.edits import without_held_keys
 from tidewater.operators.expiry import parse_time
 from tidewater.plans import storage
 from tidewater.session import new_run_dir
@@ -89,7 +90,7 @@ def archive_run(
     moving = archive.documents_of(live, users)
     archived = storage.read_existing(spark, archive_path)
     if archived is not None:
-        moving = moving.join(archived.select("_id"), "_id", "left_anti").select(*live.columns)
+        moving = without_held_keys(moving, archived, "_id").select(*live.columns)
     storage.append_rows(moving, archive_path)
 
     report = write_report(archive.archive_report(users, as_of), report_root, as_of)
