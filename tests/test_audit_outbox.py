@@ -232,3 +232,19 @@ def test_snapshot_replication_twice_doubles_every_row(spark, small_dir):
 
     single = Counter(map(tuple, once.collect()))
     assert Counter(map(tuple, twice.collect())) == Counter({k: 2 * v for k, v in single.items()})
+
+
+def test_previous_row_equals_plain_lag_with_a_third_of_rows_on_one_key(spark):
+    from pyspark.sql import Window
+
+    n = 300_000
+    df = spark.range(1, n + 1).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000 + 100).alias("k"),
+        (F.col("id") * 3 + 11).alias("seq"),
+        F.concat(F.lit("v"), F.col("id").cast("string")).alias("v"),
+    )
+    split = previous_row(df, "k", "seq", ["v"]).select("seq", F.col("prev.v").alias("split_prev"))
+    plain = df.select("seq", F.lag("v").over(Window.partitionBy("k").orderBy("seq")).alias("plain_prev"))
+    joined = split.join(plain, "seq")
+    assert joined.count() == n
+    assert joined.where(~F.col("split_prev").eqNullSafe(F.col("plain_prev"))).count() == 0
