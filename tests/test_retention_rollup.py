@@ -129,6 +129,20 @@ def test_merged_state_equals_rollup_for_any_split(spark, odd_dir):
     for seed_value, parts in [(1, 1), (2, 3), (3, 17)]:
         got = sorted(tuple(r) for r in rollup.merge_state_exact(_split_state(events, seed_value, parts)).collect())
         assert got == want
+        salt = random.Random(seed_value).randint(0, 10_000)
+        tagged = events.withColumn("batch_id", F.pmod(F.xxhash64(F.lit(salt), *events.columns), F.lit(parts)).cast("long"))
+        got_rows = sorted(tuple(r) for r in rollup.merge_state_rows(rollup.rollup_state_rows(tagged)).collect())
+        assert got_rows == want
+
+
+def test_per_user_state_is_exact_for_sparse_ids(spark):
+    rng = random.Random(11)
+    t0 = dt.datetime(2025, 5, 1, 10)
+    ids = [rng.getrandbits(62) for _ in range(300)]
+    rows = [(i, "login", 1, t0, t0) for i in ids] + [(ids[0], "login", 2, t0, t0)]
+    events = events_df(spark, rows)
+    got = [tuple(r) for r in rollup.merge_state_rows(rollup.rollup_state_rows(events)).collect()]
+    assert got == [(t0.date(), "login", 300, 302, 301)]
 
 
 def test_big_ids_and_case_sensitive_types(spark):

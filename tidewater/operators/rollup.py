@@ -11,7 +11,11 @@ Two kinds of partial state can be stored and merged later without the raw rows:
 * sketch - per key, one HyperLogLog sketch of fixed size (``hll_sketch_agg`` with ``lg_k``).
   With the default lg_k of 14 the relative standard error is about 0.8%.
 
-Both keep exact point sums and row counts. A state row may carry a ``batch_id`` so that replays
+* rows - one row per (batch, day, type, user) with that user's partial points and actions; exact
+  for any id distribution (sparse random ids included), at about one stored row per distinct
+  user per key and batch.
+
+All keep exact point sums and row counts. A state row may carry a ``batch_id`` so that replays
 replace their own rows and compaction can record the highest batch folded in.
 
 Every aggregate here is computed partially on the map side before the shuffle, so one very
@@ -102,6 +106,28 @@ def rollup_state_sketch(events: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFram
     )
 
 
+def rollup_state_rows(events: DataFrame) -> DataFrame:
+    """Per-user partial state: (batch_id?, event_date, event_type, user_id, points, actions)."""
+    e = dated_events(events)
+    return e.groupBy(*_batch_keys(e), "user_id").agg(
+        F.coalesce(F.sum("points_spent"), F.lit(0)).cast("long").alias("points"),
+        F.count(F.lit(1)).cast("long").alias("actions"),
+    )
+
+
+def merge_state_rows(state: DataFrame) -> DataFrame:
+    """Final rollup from per-user partial state: distinct users across batches, summed measures."""
+    return (
+        state.groupBy(*KEYS)
+        .agg(
+            F.count_distinct("user_id").alias("unique_users"),
+            F.sum("points").cast("long").alias("total_points"),
+            F.sum("actions").cast("long").alias("total_actions"),
+        )
+        .select(*ROLLUP_COLUMNS)
+    )
+
+
 def _fold_exact(state: DataFrame, keys: list[str]) -> DataFrame:
     """Union the bitmaps and add the sums of exact state rows per ``keys``; still exact state."""
     sums = state.groupBy(*keys).agg(

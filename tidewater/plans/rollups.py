@@ -34,22 +34,34 @@ def rollup_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.rollup_state_exact(by_ingest_day(read_table(spark, data_dir, "user_events")))
 
 
-def write_partial_state(events: DataFrame, path: str, sketch: bool = False) -> str:
+STATE_BUILDERS = {
+    "exact": rollup.rollup_state_exact,
+    "sketch": rollup.rollup_state_sketch,
+    "rows": rollup.rollup_state_rows,
+}
+STATE_MERGERS = {
+    "exact": rollup.merge_state_exact,
+    "sketch": rollup.merge_state_sketch,
+    "rows": rollup.merge_state_rows,
+}
+
+
+def write_partial_state(events: DataFrame, path: str, sketch: bool = False, mode: str | None = None) -> str:
     """Write per-batch partial state, one partition per batch; a rerun of a batch replaces it.
 
     The state is range-partitioned on (batch_id, event_date) first, so each task writes a
     contiguous run of batches (a few files per batch folder rather than one per task), and a
     large batch is still split over several tasks.
     """
-    state = rollup.rollup_state_sketch(events) if sketch else rollup.rollup_state_exact(events)
+    state = STATE_BUILDERS[mode or ("sketch" if sketch else "exact")](events)
     return storage.overwrite_partitions(state.repartitionByRange("batch_id", "event_date"), path, ["batch_id"])
 
 
-def rollup_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store exact partials per ingest day, then merge them without the raw rows."""
+def rollup_merge_report(spark: SparkSession, data_dir: str, mode: str = "exact") -> DataFrame:
+    """Store partials per ingest day (``exact`` bitmaps or per-user ``rows``), then merge them without the raw rows."""
     path = new_run_dir(spark, "rollup_state")
-    write_partial_state(by_ingest_day(read_table(spark, data_dir, "user_events")), path)
-    return rollup.merge_state_exact(spark.read.parquet(path))
+    write_partial_state(by_ingest_day(read_table(spark, data_dir, "user_events")), path, mode=mode)
+    return STATE_MERGERS[mode](spark.read.parquet(path))
 
 
 def rollup_merge_sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
