@@ -221,3 +221,19 @@ def test_reconcile_with_stored_state_equals_default(spark, odd_dir):
     default = sorted(map(tuple, rollups.rollup_reconcile_report(spark, odd_dir).collect()), key=repr)
     assert with_state == default
     assert all(r[-1] for r in default)
+
+
+def test_expiring_stored_state_keeps_whole_recent_days(spark, small_dir):
+    from tidewater.operators import expiry
+    from tidewater.plans import rollups
+    from tidewater.session import new_run_dir
+    from tidewater.sources.tables import read_table
+
+    events = read_table(spark, small_dir, "user_events")
+    run = new_run_dir(spark, "test_expire_state")
+    rollups.write_partial_state(rollups.by_ingest_day(events), f"{run}/state")
+    as_of = "2025-10-15 00:00:00"
+    rollups.expire_state(spark, f"{run}/state", f"{run}/kept", as_of)
+    got = sorted(tuple(r) for r in rollup.merge_state_exact(spark.read.parquet(f"{run}/kept")).collect())
+    want = sorted(tuple(r) for r in expiry.expire_dates(rollup.daily_rollup(events), "event_date", as_of).collect())
+    assert got == want and min(r[0] for r in got) == dt.date(2025, 4, 19)

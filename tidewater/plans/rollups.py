@@ -109,11 +109,25 @@ def rollup_reconcile_report(spark: SparkSession, data_dir: str, as_of: str = DEF
     return rollup.reconcile(stored, raw, expiry.first_complete_date(as_of, expiry.RAW_EVENT_DAYS))
 
 
+def expire_state(spark: SparkSession, state_path: str, out_path: str, as_of: str = ROLLUP_EXPIRY_AS_OF) -> str:
+    """Write the partial state of days still within 180 days of ``as_of`` as a new snapshot by event_date.
+
+    Expired days are dropped whole; the kept state is unchanged and still mergeable.
+    """
+    kept = expiry.expire_dates(spark.read.parquet(state_path), "event_date", as_of, expiry.ROLLUP_DAYS)
+    return storage.write_snapshot(kept.repartitionByRange("event_date"), out_path, partition_by=["event_date"])
+
+
 def expire_rollup_report(spark: SparkSession, data_dir: str, as_of: str = ROLLUP_EXPIRY_AS_OF) -> DataFrame:
-    """Daily aggregates kept after 180-day expiry, written as a new date-partitioned snapshot."""
-    kept = expiry.expire_dates(rollup.daily_rollup(read_table(spark, data_dir, "user_events")), "event_date", as_of)
-    path = storage.write_snapshot(kept, new_run_dir(spark, "rollup_expired"), partition_by=["event_date"])
-    return spark.read.parquet(path).select(*rollup.ROLLUP_COLUMNS)
+    """Daily aggregates kept after 180-day expiry.
+
+    The exact aggregate state of ``user_events`` is expired by day and the kept state is written
+    as a new date-partitioned snapshot (one write), then merged into the daily rows.
+    """
+    state = rollup.rollup_state_exact(read_table(spark, data_dir, "user_events"))
+    kept = expiry.expire_dates(state, "event_date", as_of, expiry.ROLLUP_DAYS)
+    path = storage.write_snapshot(kept.repartitionByRange("event_date"), new_run_dir(spark, "rollup_expired"), partition_by=["event_date"])
+    return rollup.merge_state_exact(spark.read.parquet(path))
 
 
 def daily_active_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
