@@ -184,3 +184,43 @@ def test_ingest_batch_without_good_messages(spark):
     out = spark.read.parquet(f"{run}/logins").collect()
     assert [(r.id, r.username) for r in out] == [(101, "a")]
     assert spark.read.parquet(f"{run}/rejects").count() == 2
+
+
+def test_batch_replayed_after_a_failure_replaces_its_output(spark, events, odd_dir):
+    from tidewater.streaming.common import run_available
+
+    run = new_run_dir(spark, "test_replay_failure")
+    storage.append_rows(events, f"{run}/landing")
+
+    def stream():
+        return spark.readStream.schema(SCHEMAS["user_events"]).parquet(f"{run}/landing")
+
+    def write_then_fail(df, batch_id):
+        write_batch(rollup.rollup_state_exact(df), f"{run}/state", batch_id)
+        raise RuntimeError("stopped after writing, before the batch was committed")
+
+    with pytest.raises(Exception):
+        run_available(stream(), write_then_fail, f"{run}/cp")
+    rollup_stream.run_rollup_stream(spark, stream(), f"{run}/state", f"{run}/cp")
+    want = sorted(tuple(r) for r in rollup.daily_rollup(events).collect())
+    assert sorted(tuple(r) for r in rollup_stream.read_rollup(spark, f"{run}/state").collect()) == want
+
+    messages = read_table(spark, odd_dir, "topic_messages")
+    storage.append_rows(messages, f"{run}/topic")
+
+    def topic_stream():
+        return spark.readStream.schema(SCHEMAS["topic_messages"]).parquet(f"{run}/topic")
+
+    def ingest_then_fail(df, batch_id):
+        write_batch(consumers.offset_ids(df.where("topic = 'logins_ingest'").select("msg_partition", "msg_offset"), 0)
+                    .select("id", F.lit("partial").alias("username"), F.lit(None).cast("string").alias("event_type"),
+                            F.lit(None).cast("timestamp").alias("event_time"), F.lit(False).alias("sent_to_kafka")),
+                    f"{run}/logins", batch_id)
+        raise RuntimeError("stopped after writing, before the batch was committed")
+
+    with pytest.raises(Exception):
+        run_available(topic_stream(), ingest_then_fail, f"{run}/ingest_cp")
+    consumers.ingest_logins(spark, topic_stream(), f"{run}/logins", f"{run}/rejects", f"{run}/ingest_cp")
+    landed = consumers.read_ingested(spark, f"{run}/logins")
+    assert landed.where("username = 'partial'").count() == 0
+    assert landed.count() == landed.select("id").distinct().count()
