@@ -107,7 +107,7 @@ def run_cohort_stream(spark: SparkSession, events: DataFrame, flags_path: str, c
             previous = latest_version(touched, ["user_id"], "_version")
         write_batch(next_versions(dates, previous, batch_id), flags_path, batch_id)
 
-    run_available(events, batch, checkpoint, "cohort_stream")
+    run_available(events, batch, checkpoint, "cohort_stream", persist=False)
 
 
 def compact_flags(spark: SparkSession, flags_path: str, out_path: str, previous_compacted: str | None = None) -> int:

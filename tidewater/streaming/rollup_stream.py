@@ -21,7 +21,7 @@ def run_rollup_stream(spark: SparkSession, events: DataFrame, state_path: str, c
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(rollup.rollup_state_exact(df), state_path, batch_id)
 
-    run_available(events, batch, checkpoint, "rollup_stream")
+    run_available(events, batch, checkpoint, "rollup_stream", persist=False)
 
 
 def read_rollup(spark: SparkSession, state_path: str) -> DataFrame:
