@@ -248,3 +248,23 @@ def test_previous_row_equals_plain_lag_with_a_third_of_rows_on_one_key(spark):
     joined = split.join(plain, "seq")
     assert joined.count() == n
     assert joined.where(~F.col("split_prev").eqNullSafe(F.col("plain_prev"))).count() == 0
+
+
+def test_applying_audit_rows_to_the_old_image_gives_the_new_image(spark, odd_dir):
+    from tidewater.sources.tables import read_table
+
+    users = read_table(spark, odd_dir, "app_users")
+    edits = read_table(spark, odd_dir, "app_user_edits")
+    imaged = audit.with_old_images(users, edits).where((F.col("op") == "U") & F.col("old").isNotNull())
+    rows = audit.audit_changes(users, edits)
+    applied = imaged.select("edit_id", "name", "email", "role", "old")
+    for field in audit.TRACKED:
+        changes = rows.where(F.col("field_changed") == field).select("edit_id", F.col("new_value").alias(f"set_{field}"), F.lit(True).alias(f"hit_{field}"))
+        applied = applied.join(changes, "edit_id", "left")
+    mismatches = applied.where(
+        ~F.when(F.col("hit_name"), F.col("set_name")).otherwise(F.col("old.name")).eqNullSafe(F.col("name"))
+        | ~F.when(F.col("hit_email"), F.col("set_email")).otherwise(F.col("old.email")).eqNullSafe(F.col("email"))
+        | ~F.when(F.col("hit_role"), F.col("set_role")).otherwise(F.col("old.role")).eqNullSafe(F.col("role"))
+    )
+    assert imaged.count() > 0
+    assert mismatches.count() == 0
