@@ -268,3 +268,12 @@ def test_applying_audit_rows_to_the_old_image_gives_the_new_image(spark, odd_dir
     )
     assert imaged.count() > 0
     assert mismatches.count() == 0
+
+
+def test_recent_rows_of_any_log_table(spark):
+    log = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1)), (2, None), (3, dt.datetime(2025, 1, 3)), (4, dt.datetime(2025, 1, 3)), (5, dt.datetime(2024, 1, 1))],
+        "run_id long, finished_at timestamp",
+    )
+    got = [(r.rank, r.run_id) for r in audit.recent_rows(log, 3, "finished_at", "run_id").collect()]
+    assert got == [(1, 2), (2, 3), (3, 4)]

@@ -155,11 +155,15 @@ def export_window(run_date: dt.date, window: str = "two_days") -> tuple[dt.datet
     raise ValueError(f"unknown export window {window!r}")
 
 
-def recent_rows(audit: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` newest audit rows (null changed_at first, ties by id) with their rank 1..k."""
-    order = [F.col("changed_at").desc_nulls_first(), F.col("id").asc_nulls_last()]
-    top = audit.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *audit.columns)
+def recent_rows(log: DataFrame, k: int = 5, time_col: str = "changed_at", key_col: str = "id") -> DataFrame:
+    """The ``k`` newest rows of a log table (null time first, ties by key) with their rank 1..k.
+
+    A per-partition top-k followed by one merge of at most k rows per partition; the rank is
+    numbered over those k rows only.
+    """
+    order = [F.col(time_col).desc_nulls_first(), F.col(key_col).asc_nulls_last()]
+    top = log.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *log.columns)
 
 
 _IMAGES = """
