@@ -224,3 +224,20 @@ def test_batch_replayed_after_a_failure_replaces_its_output(spark, events, odd_d
     landed = consumers.read_ingested(spark, f"{run}/logins")
     assert landed.where("username = 'partial'").count() == 0
     assert landed.count() == landed.select("id").distinct().count()
+
+
+@pytest.mark.parametrize("seed", [3, 17])
+def test_cohort_stream_for_random_splits_and_orders(spark, events, seed):
+    import random
+
+    rng = random.Random(seed)
+    salt = rng.randint(0, 1_000_000)
+    bucket = F.pmod(F.xxhash64(F.lit(salt), *events.columns), F.lit(5))
+    parts = [events.where(bucket == k) for k in range(5)]
+    rng.shuffle(parts)
+    run = new_run_dir(spark, "test_cohort_random")
+    land_and_run(spark, parts, "user_events", f"{run}/landing",
+                 lambda s: cohort_stream.run_cohort_stream(spark, s, f"{run}/flags", f"{run}/cp"))
+    got = sorted((r.user_id, r.cohort_date, r.has_returned) for r in cohort_stream.read_current_flags(spark, f"{run}/flags").collect())
+    want = sorted((r.user_id, r.cohort_date, r.has_returned) for r in retention.cohort_flags(events).collect())
+    assert got == want
