@@ -19,14 +19,35 @@ def rejection_reason() -> Column:
     )
 
 
+def invalid() -> Column:
+    """True for a row that breaks a rule; written as plain predicates so Parquet scans can use them."""
+    return (
+        F.col("user_id").isNull()
+        | F.col("event_type").isNull()
+        | F.col("event_time").isNull()
+        | (F.col("points_spent").isNotNull() & (F.col("points_spent") < 0))
+    )
+
+
+def valid_rows() -> Column:
+    """True for a row that passes every rule (the exact complement of ``invalid``)."""
+    return (
+        F.col("user_id").isNotNull()
+        & F.col("event_type").isNotNull()
+        & F.col("event_time").isNotNull()
+        & (F.col("points_spent").isNull() | (F.col("points_spent") >= 0))
+    )
+
+
 def split_valid(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows with event_date, rejected rows with a reason). Every input row lands in exactly one."""
-    checked = events.withColumn("reason", rejection_reason())
+    """(valid rows with event_date, rejected rows with a reason). Every input row lands in exactly one.
+
+    Both sides filter with predicates the Parquet scan takes, so the pass for the (few) rejected
+    rows skips row groups whose statistics show no nulls and no negative points.
+    """
     extra = [c for c in events.columns if c not in RAW_COLUMNS]
-    valid = checked.where(F.col("reason").isNull()).select(*RAW_COLUMNS, *extra).withColumn(
-        "event_date", F.to_date("event_time")
-    )
-    rejected = checked.where(F.col("reason").isNotNull())
+    valid = events.where(valid_rows()).select(*RAW_COLUMNS, *extra).withColumn("event_date", F.to_date("event_time"))
+    rejected = events.where(invalid()).withColumn("reason", rejection_reason())
     return valid, rejected
 
 
