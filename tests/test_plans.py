@@ -104,3 +104,13 @@ def test_table_streams_from_its_folder(spark, small_dir):
     query.processAllAvailable()
     query.stop()
     assert spark.table("logins_stream").count() == read_table(spark, small_dir, "user_logins").count()
+
+
+def test_event_validation_splits_every_row_once_with_pushed_filters(spark, odd_dir):
+    from tidewater.operators import events as event_ops
+
+    raw = read_table(spark, odd_dir, "user_events")
+    valid, rejected = event_ops.split_valid(raw)
+    assert valid.count() + rejected.count() == raw.count()
+    assert rejected.where(F.col("reason").isNull()).count() == 0
+    assert "PushedFilters: [Or(" in scans(plan(rejected))[0]
