@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import shared_root
+
 DEFAULT_CHUNK = 1 << 16
 FIRST_SEQ = -(1 << 63)  # sorts before every real sequence value
 
@@ -23,6 +25,8 @@ def previous_row(df: DataFrame, key: str, order: str, columns: list[str], out: s
     """Add struct column ``out``: ``columns`` of the row with the same ``key`` and the next-smaller ``order``.
 
     ``order`` must be a unique integer sequence within a key. The first row of a key gets null.
+    ``chunk`` is a width in sequence values; for a dense sequence (such as an edit counter) a
+    chunk holds at most ``chunk`` rows of one key, so the default bounds every window task.
     """
     payload = F.struct(*[F.col(c) for c in columns])
     chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("long"))
@@ -45,6 +49,7 @@ def with_dense_ids(df: DataFrame, base: int, id_col: str = "id") -> DataFrame:
     The input is checkpointed to the shared checkpoint folder first, so recomputing a lost
     partition yields the same rows in the same order and therefore the same ids.
     """
+    shared_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
     tagged = fixed.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
