@@ -114,3 +114,10 @@ def test_event_validation_splits_every_row_once_with_pushed_filters(spark, odd_d
     assert valid.count() + rejected.count() == raw.count()
     assert rejected.where(F.col("reason").isNull()).count() == 0
     assert "PushedFilters: [Or(" in scans(plan(rejected))[0]
+
+
+def test_expiry_filter_reaches_the_scan(spark, small_dir):
+    from tidewater.operators import expiry
+
+    kept = expiry.expire_rows(read_table(spark, small_dir, "user_events"), "event_time", "2025-07-01 00:00:00", 30, keep_null=False)
+    assert "GreaterThan(event_time,2025-06-01" in scans(plan(kept))[0]

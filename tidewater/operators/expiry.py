@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import shift_days, ts_literal
+from tidewater.functions.columns import ts_literal
 
 RAW_EVENT_DAYS = 30
 ROLLUP_DAYS = 180
@@ -25,8 +25,12 @@ def parse_time(value: str | dt.datetime) -> dt.datetime:
 
 
 def alive(time_col: str, as_of: str | dt.datetime, days: int) -> Column:
-    """True while ``time_col + days > as_of``."""
-    return shift_days(F.col(time_col), days) > ts_literal(parse_time(as_of))
+    """True while ``time_col + days > as_of``, written as ``time_col > as_of - days``.
+
+    The arithmetic is on the literal, so the comparison reaches the Parquet scan (row groups of
+    old rows are skipped by their statistics).
+    """
+    return F.col(time_col) > ts_literal(parse_time(as_of) - dt.timedelta(days=days))
 
 
 def expire_rows(df: DataFrame, time_col: str, as_of: str | dt.datetime, days: int = RAW_EVENT_DAYS, keep_null: bool = True) -> DataFrame:
@@ -36,8 +40,13 @@ def expire_rows(df: DataFrame, time_col: str, as_of: str | dt.datetime, days: in
 
 
 def expire_dates(df: DataFrame, date_col: str, as_of: str | dt.datetime, days: int = ROLLUP_DAYS) -> DataFrame:
-    """Daily rows whose date at 00:00:00 UTC plus ``days`` is still after ``as_of``."""
-    return df.where(shift_days(F.to_timestamp(F.col(date_col)), days) > ts_literal(parse_time(as_of)))
+    """Daily rows whose date at 00:00:00 UTC plus ``days`` is still after ``as_of``.
+
+    ``date 00:00 + days > as_of`` holds exactly when ``date > (as_of - days).date()``; written
+    on the date column, it prunes date partitions and pushes into scans.
+    """
+    cutoff = (parse_time(as_of) - dt.timedelta(days=days)).date()
+    return df.where(F.col(date_col) > F.lit(cutoff))
 
 
 def partition_cutoff(as_of: str | dt.datetime, days: int) -> dt.date:
