@@ -79,6 +79,7 @@ def ts_literal(value: str | dt.datetime) -> Column:
 
 
 def date_literal(value: str | dt.date) -> Column:
+    """A date literal from ISO text or a date."""
     if isinstance(value, dt.date):
         value = value.isoformat()
     return F.to_date(F.lit(value))

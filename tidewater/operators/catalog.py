@@ -26,10 +26,12 @@ def top_rated_wines(products: DataFrame, threshold: float = SOMMELIER_THRESHOLD)
 
 
 def name_and_price(products: DataFrame) -> DataFrame:
+    """Only the name and price of every document."""
     return products.select("name", "price")
 
 
 def distinct_countries(products: DataFrame) -> DataFrame:
+    """Distinct non-null countries, compared exactly."""
     return products.select("country").where(F.col("country").isNotNull()).distinct()
 
 
@@ -99,6 +101,7 @@ def delete_where(df: DataFrame, predicate: Column, name: str = "deleted") -> tup
 
 
 def delete_unavailable(products: DataFrame) -> tuple[DataFrame, Observation]:
+    """Documents not marked unavailable, and an observation of how many were removed."""
     return delete_where(products, F.col("available") == F.lit(False), "unavailable")
 
 

@@ -19,6 +19,7 @@ ROLLUP_DAYS = 180
 
 
 def parse_time(value: str | dt.datetime) -> dt.datetime:
+    """A datetime from ISO text (or the datetime itself)."""
     if isinstance(value, dt.datetime):
         return value
     return dt.datetime.fromisoformat(value)

@@ -105,6 +105,7 @@ def update_where_job(
 
 
 def export_path(out_root: str, run_date: dt.date) -> str:
+    """Folder of the audit export of ``run_date``."""
     return f"{out_root}/users_audit_export_{run_date.isoformat()}"
 
 
@@ -143,4 +144,5 @@ def audit_export_yesterday_job(spark: SparkSession, data_dir: str, run_date: dt.
 
 
 def recent_audit_rows_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` newest rows of the audit log with their rank."""
     return audit.recent_rows(read_table(spark, data_dir, "users_audit"), k)

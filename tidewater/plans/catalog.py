@@ -16,22 +16,27 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_rated_wines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wines of the catalog rated above 4.7 by the sommelier."""
     return catalog.top_rated_wines(_products(spark, data_dir))
 
 
 def name_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and price of every catalog document."""
     return catalog.name_and_price(_products(spark, data_dir))
 
 
 def distinct_countries_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct countries of origin in the catalog."""
     return catalog.distinct_countries(_products(spark, data_dir))
 
 
 def beer_avg_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average beer price per country, highest first."""
     return catalog.avg_price_by_country(_products(spark, data_dir), "beer")
 
 
 def find_first_product_report(spark: SparkSession, data_dir: str, product_name: str | None = None) -> DataFrame:
+    """The smallest-_id document with a name (by default the name of the first beer), or no row."""
     products = _products(spark, data_dir)
     name = catalog.first_name_of_type(products) if product_name is None else product_name
     return catalog.find_first(products, name)
@@ -48,6 +53,7 @@ def update_one_price_job(spark: SparkSession, data_dir: str, product_name: str |
 
 
 def set_stock_job(spark: SparkSession, data_dir: str, stock: int = catalog.DEFAULT_STOCK) -> DataFrame:
+    """Add a constant stock field to every document, written as a new snapshot."""
     return _snapshot(spark, catalog.set_field(_products(spark, data_dir), "stock", stock), "catalog_stock")
 
 
@@ -88,6 +94,7 @@ def clustered_write(df: DataFrame, path: str, column: str = "name", max_records_
 
 
 def clustered_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the catalog clustered by name and return it as read back."""
     path = clustered_write(_products(spark, data_dir), new_run_dir(spark, "catalog_clustered"))
     return spark.read.schema(SCHEMAS["products"]).parquet(path)
 

@@ -31,26 +31,32 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_users_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Users registered over 30 days before ``as_of`` whose latest event is over 14 days old."""
     return archive.inactive_users(_docs(spark, data_dir), as_of)
 
 
 def stale_event_users(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """user_id of every document that is old by both registration and its own event time."""
     return archive.stale_events(_docs(spark, data_dir), as_of)
 
 
 def last_seen_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest event time and earliest registration date of every user."""
     return archive.user_last_seen(_docs(spark, data_dir))
 
 
 def count_documents_report(spark: SparkSession, data_dir: str, event_type: str = "purchase") -> DataFrame:
+    """All documents and those of one event type, counted."""
     return archive.count_documents(_docs(spark, data_dir), event_type)
 
 
 def first_documents_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` documents with the smallest _id."""
     return archive.first_documents(_docs(spark, data_dir), n)
 
 
 def report_path(report_root: str, as_of: str | dt.datetime) -> str:
+    """Folder of the archival report of the run date of ``as_of``."""
     return f"{report_root}/report_from_{parse_time(as_of).date().isoformat()}"
 
 
@@ -62,6 +68,7 @@ def write_report(report: DataFrame, report_root: str, as_of: str | dt.datetime)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read an archival report back with its declared schema."""
     return spark.read.schema(REPORT_SCHEMA).json(path)
 
 

@@ -42,6 +42,7 @@ def load_events(spark: SparkSession, raw: DataFrame, store_path: str, quarantine
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored rows of an event store, with event_date."""
     return spark.read.parquet(store_path).select(*event_ops.STORE_COLUMNS)
 
 

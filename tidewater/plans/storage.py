@@ -50,6 +50,7 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet snapshot, with an explicit schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

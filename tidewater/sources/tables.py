@@ -113,6 +113,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one table's Parquet file in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -96,4 +96,5 @@ def run_audit_stream(
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
+    """Every audit row the stream has written."""
     return spark.read.parquet(audit_path).select(*audit.AUDIT_COLUMNS)

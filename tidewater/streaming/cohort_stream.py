@@ -52,6 +52,7 @@ def merge_earliest(dates: list[Column]) -> tuple[Column, Column]:
 
 
 def flag(first: Column, second: Column, horizon: int = RETURN_HORIZON_DAYS) -> Column:
+    """1 when the second distinct date exists and is at most ``horizon`` days after the first."""
     return F.when(second.isNotNull() & (days_between(first, second) <= horizon), 1).otherwise(0).cast("int")
 
 
