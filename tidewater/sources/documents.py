@@ -19,7 +19,8 @@ def read_documents(spark: SparkSession, path: str, schema: StructType, layout: s
     """Read JSON documents under ``path`` with ``schema``.
 
     ``layout`` is ``"lines"`` (one document per line) or ``"array"`` (each file one JSON array,
-    possibly spread over many lines).
+    possibly spread over many lines). An array file must hold exactly one JSON value: Spark's
+    multi-line reader stops after the first, so a second array in the same file is not read.
     """
     if layout not in (LINES, ARRAY):
         raise ValueError(f"unknown layout {layout!r}")
