@@ -54,7 +54,7 @@ def predict(rows: Rows, earlier: np.ndarray, model: Model) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -50, 50)))
 
 
-def fit(rows: Rows, earlier: np.ndarray, label: np.ndarray, steps: int = 150, rate: float = 0.1, sparsity: float = 3e-4) -> Model:
+def fit(rows: Rows, earlier: np.ndarray, label: np.ndarray, steps: int = 150, rate: float = 0.1, sparsity: float = 1e-4) -> Model:
     """Logistic regression with few non-zero weights, by adaptive steps over all rows.
 
     With one class only, its label is the probability of any text.
