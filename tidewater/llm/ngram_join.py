@@ -14,7 +14,7 @@ every component without listing the pairs within groups of copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import blake2b
 
@@ -32,6 +32,7 @@ BROADCAST_IDS = 2_000_000
 SKETCH_WORDS = 16  # 64-bit words in the sketch of a set
 _CHUNK = 4_000_000  # shingles counted, or pairs gathered, at once
 
+KEYS = "id long, set_key long, n_shingles long"
 SETS = "id long, set_key long, n_shingles long, sketch array<long>, shingles binary"
 ENTRIES = "token long, n long, set_key long, id long, place long"
 PAIRS = "a long, b long"
@@ -44,19 +45,18 @@ def similar_documents(
 
     Null, empty and blank texts have an empty set, link with nothing and are their own component.
     Texts with fewer than ``words`` words have one shingle. Repeated rows stay, in one component.
+    ``docs`` is read several times, since its shingles would take more room than its texts.
     """
-    sets = work.save(
-        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-            partial(_read_sets, size=words), SETS
-        ),
-        "sets",
-    )
-    last = _widespread(sets)
-    entries = sets.select("id", "set_key", "n_shingles", "shingles").mapInArrow(
-        partial(_index_entries, percent=percent, last=last), ENTRIES
-    )
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    read = partial(_read_sets, size=words)
+    keys = work.save(texts.mapInArrow(lambda rows: (x.select(["id", "set_key", "n_shingles"]) for x in read(rows)), KEYS), "keys")
+    last = _widespread(texts.mapInArrow(lambda rows: _repeated(read(rows)), "token long, n long"), keys)
+    entries = texts.mapInArrow(lambda rows: _index_entries(read(rows), percent, last), ENTRIES)
     lists = work.save(_by_token(entries).mapInArrow(_shared_lists, ENTRIES), "lists")
 
+    def sets(ids: DataFrame) -> DataFrame:
+        return texts.join(ids, "id").mapInArrow(read, SETS)
+
     near = _by_token(lists).mapInArrow(partial(_list_pairs, percent=percent, across=False), PAIRS)
     links = _linked(near, sets, percent, work, "pivots")
     roots = connected_components(links, work, "pivot-components")
@@ -65,14 +65,13 @@ def similar_documents(
     links = links.union(_linked(rest, sets, percent, work, "others"))
     roots = connected_components(links, work, "components")
 
-    out = work.save(_labelled(sets, roots).withColumnRenamed("id", id_col), "result")
-    work.remove("sets", "lists", "pivots", "others")
+    out = work.save(_labelled(keys, roots).withColumnRenamed("id", id_col), "result")
+    work.remove("keys", "lists", "pivots", "others")
     return out
 
 
-def _labelled(sets: DataFrame, roots: DataFrame) -> DataFrame:
+def _labelled(ids: DataFrame, roots: DataFrame) -> DataFrame:
     """Carry the roots of linked sets over to every document with an equal set."""
-    ids = sets.select("id", "set_key", "n_shingles")
     of_sets = ids.join(roots, "id").groupBy("set_key").agg(F.min("root").alias("root"))
     classes = ids.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
     classes = classes.join(of_sets, "set_key", "left").withColumn("root", F.coalesce("root", "first"))
@@ -128,22 +127,16 @@ def _arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
 # ---- the order of shingles
 
 
-def _widespread(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _widespread(repeated: DataFrame, keys: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The shingles found in the largest share of all documents, and how often.
 
     A shingle counts if it is found ``total / WIDESPREAD`` times, which no more than WIDESPREAD
     shingles can be. Each task reports those that repeat among its own documents. Any order of
     shingles gives the same links, so counts that miss a few only make some lists longer.
     """
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    found = (
-        sets.select("shingles")
-        .mapInArrow(_repeated, "token long, n long")
-        .groupBy("token")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= max(8, -(-total // WIDESPREAD)))
-        .toArrow()
-    )
+    total = keys.agg(F.sum("n_shingles")).first()[0] or 0
+    counts = repeated.groupBy("token").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= max(8, -(-total // WIDESPREAD))).toArrow()
     tokens, counts = found["token"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(tokens)
     return tokens[order], counts[order]
@@ -290,21 +283,21 @@ def _across_pairs(x: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.n
 # ---- comparing sets
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int, work: Workspace, name: str) -> DataFrame:
+def _linked(pairs: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, work: Workspace, name: str) -> DataFrame:
     """The ``pairs`` of ids whose sets are similar, compared in full after their sketches."""
     pairs = work.save(pairs.distinct(), f"{name}-pairs")
     ids = work.save(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), f"{name}-ids")
-    few = ids.count() <= BROADCAST_IDS
-    used = work.save(
-        sets.join(F.broadcast(ids) if few else ids, "id").dropDuplicates(["id", "set_key"]), f"{name}-sets"
-    )
+    n_ids = ids.count()
+    used = work.save(sets(F.broadcast(ids) if n_ids <= BROADCAST_IDS else ids), f"{name}-sets")
+    if used.count() > n_ids:  # rows repeat an id
+        used = work.save(used.dropDuplicates(["id"]), f"{name}-once")
     both = _sides(pairs, used.select("id", "n_shingles", "sketch"))
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     total = F.col("n_shingles_a") + F.col("n_shingles_b")
     close = both.where((100 + percent) * apart <= (100 - percent) * total).select("a", "b")
     same = _sides(close, used.select("id", "shingles")).mapInArrow(partial(_similar, percent=percent), PAIRS)
     out = work.save(same, name)
-    work.remove(f"{name}-pairs", f"{name}-ids", f"{name}-sets")
+    work.remove(f"{name}-pairs", f"{name}-ids", f"{name}-sets", f"{name}-once")
     return out
 
 
