@@ -29,11 +29,10 @@ from tidewater.llm.workspace import Workspace
 
 WIDESPREAD = 500_000  # at most so many shingles are ranked by their frequency
 BROADCAST_IDS = 2_000_000
-SKETCH_WORDS = 16  # 64-bit words in the sketch of a set
 _CHUNK = 4_000_000  # shingles counted, or pairs gathered, at once
 
 KEYS = "id long, set_key long, n_shingles long"
-SETS = "id long, set_key long, n_shingles long, sketch array<long>, shingles binary"
+SETS = "id long, set_key long, n_shingles long, shingles binary, sketch binary"
 ENTRIES = "token long, n long, set_key long, id long, place long"
 PAIRS = "a long, b long"
 
@@ -55,7 +54,7 @@ def similar_documents(
     lists = work.save(_by_token(entries).mapInArrow(_shared_lists, ENTRIES), "lists")
 
     def sets(ids: DataFrame) -> DataFrame:
-        return texts.join(ids, "id").mapInArrow(read, SETS)
+        return texts.join(ids, "id").mapInArrow(lambda rows: _sketched(read(rows)), SETS)
 
     near = _by_token(lists).mapInArrow(partial(_list_pairs, percent=percent, across=False), PAIRS)
     links = _linked(near, sets, percent, work, "pivots")
@@ -87,19 +86,30 @@ def _by_token(entries: DataFrame) -> DataFrame:
 # ---- reading sets
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """A bit for each hash range, set if the range holds an odd number of shingles.
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each of twice as many hash ranges, set if the range holds an odd number of shingles."""
+    size = 1 << max(10, (2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
-    Two sets differ by at least as many shingles as their sketches by bits.
-    """
-    bits = np.bincount((shingles & np.uint64(SKETCH_WORDS * 64 - 1)).astype(np.int64), minlength=SKETCH_WORDS * 64) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+def _least_apart(a: np.ndarray, b: np.ndarray) -> int:
+    """Bits by which two sketches differ: their sets differ by that many shingles or more."""
+    while len(a) != len(b):  # join the ranges of the finer sketch in pairs
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("sketch", pa.array([_sketch(x) for x in _arrays(batch)], pa.binary()))
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         [("id", pa.int64()), ("set_key", pa.int64()), ("n_shingles", pa.int64())]
-        + [("sketch", pa.list_(pa.int64())), ("shingles", pa.binary())]
+        + [("shingles", pa.binary())]
     )
     for batch in batches:
         rows, held, at = [], 0, 0
@@ -108,10 +118,7 @@ def _read_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
             held += len(got)
             if held > _CHUNK // 16 or at + len(rows) == batch.num_rows:
                 keys = [int.from_bytes(_digest(x), "little", signed=True) if len(x) else None for x in rows]
-                sketches = pa.ListArray.from_arrays(
-                    np.arange(len(rows) + 1, dtype=np.int32) * SKETCH_WORDS, np.concatenate([_sketch(x) for x in rows])
-                )
-                columns = [batch.column(0).slice(at, len(rows)), keys, [len(x) for x in rows], sketches, [x.tobytes() for x in rows]]
+                columns = [batch.column(0).slice(at, len(rows)), keys, [len(x) for x in rows], [x.tobytes() for x in rows]]
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(columns, schema)], schema=schema)
                 at, rows, held = at + len(rows), [], 0
 
@@ -292,9 +299,7 @@ def _linked(pairs: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: i
     if used.count() > n_ids:  # rows repeat an id
         used = work.save(used.dropDuplicates(["id"]), f"{name}-once")
     both = _sides(pairs, used.select("id", "n_shingles", "sketch"))
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    total = F.col("n_shingles_a") + F.col("n_shingles_b")
-    close = both.where((100 + percent) * apart <= (100 - percent) * total).select("a", "b")
+    close = both.mapInArrow(partial(_perhaps_similar, percent=percent), PAIRS)
     same = _sides(close, used.select("id", "shingles")).mapInArrow(partial(_similar, percent=percent), PAIRS)
     out = work.save(same, name)
     work.remove(f"{name}-pairs", f"{name}-ids", f"{name}-sets", f"{name}-once")
@@ -307,6 +312,15 @@ def _sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs
 
 
+def _perhaps_similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        total = batch.column("n_shingles_a").to_numpy() + batch.column("n_shingles_b").to_numpy()
+        sketches = zip(batch.column("sketch_a"), batch.column("sketch_b"))
+        apart = np.array([_least_apart(*(np.frombuffer(x.as_buffer(), np.uint8) for x in both)) for both in sketches], np.int64)
+        keep = (100 + percent) * apart <= (100 - percent) * total
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
