@@ -35,9 +35,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources come near their target weights."""
-    mix = mix_sources(docs, Workspace(spark, "mixing")).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
-    return docs.join(mix.where("copies > 0"), "doc_id").select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    mix = mix_sources(docs, Workspace(spark, "mixing")).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("_copies")))
+    return docs.join(mix.where("_copies > 0"), "doc_id").select(*docs.columns, copies.alias("_copy")).drop("_copy")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
