@@ -291,3 +291,18 @@ def test_publishes_reserve_offsets_and_never_reuse_them(spark):
     assert offsets == list(range(0, 7)) + list(range(12, 19))
     parts = topics.read_topic(spark, path, "t").groupBy("msg_partition").agg(F.count("*").alias("n")).collect()
     assert sum(r.n for r in parts) == 14
+
+
+def test_text_after_the_object_is_malformed(spark):
+    """Made-up messages: one good object, then the same with text, an object or a brace behind it."""
+    good = '{"user": "ida", "event": "login", "timestamp": 1.5}'
+    values = [good, f" {good} ", f"{good} tail", f"{good}{good}", good + "}", good + "]", f"{good},{good}", good[:-1], "[1]", None]
+    rows = [(messages.INGEST_TOPIC, 0, i, None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, SCHEMAS["topic_messages"])
+    reasons = {r.msg_offset: r.reason for r in messages.quarantine(df).collect()}
+    assert reasons == {**dict.fromkeys(range(2, 9), "malformed_json"), 9: "null_value"}
+    taken, rejected = messages.split_messages(df, messages.INGEST_TOPIC)
+    assert sorted(r.msg_offset for r in taken.collect()) == [0, 1]
+    assert rejected.count() == 8
+    decoded = df.select("msg_offset").where(messages.is_json_object(df["value"]))
+    assert sorted(r.msg_offset for r in decoded.collect()) == [0, 1]

@@ -15,24 +15,23 @@ from tidewater.session import new_run_dir
 from tidewater.sources import documents
 from tidewater.sources.tables import SCHEMAS
 
-AS_OF = dt.datetime(2024, 2, 5, 10, 0, 0)
-
-
-def ten_users(spark, extra=()):
-    """Users 123-132, one document each; registrations 2023-12-01.., events 2024-01-19..24.
-
-    User 127's event sits exactly on the 14-day bound (2024-01-22 10:00:00).
-    """
-    events = {
-        123: dt.datetime(2024, 1, 19, 8), 124: dt.datetime(2024, 1, 20, 9), 125: dt.datetime(2024, 1, 21, 11),
-        126: dt.datetime(2024, 1, 22, 9, 59, 59), 127: dt.datetime(2024, 1, 22, 10, 0, 0),
-        128: dt.datetime(2024, 1, 23, 1), 129: dt.datetime(2024, 1, 23, 12), 130: dt.datetime(2024, 1, 24, 0),
-        131: dt.datetime(2024, 1, 24, 10), 132: dt.datetime(2024, 1, 24, 23),
-    }
-    rows = [
-        (f"{u:024x}", u, "login", t, (f"user{u}@example.test", dt.datetime(2023, 12, 1 + (u - 123), 9)))
-        for u, t in events.items()
-    ]
+AS_OF = dt.datetime(2025, 7, 1)
+FAR_ID = 2**33 + 1
+
+# Made-up members around the bounds at AS_OF: registered over 30 days ago, silent for over 14 days.
+MEMBERS = {  # id: (registered, last event)
+    7: ("2025-05-31 23:59:59", "2025-06-16 23:59:59"),  # just past both bounds
+    8: ("2025-06-01 00:00:00", "2025-06-10 12:00:00"),  # registered exactly 30 days ago
+    9: ("2025-01-15 06:00:00", "2025-06-17 00:00:00"),  # silent for exactly 14 days
+    12: ("2025-02-02 10:00:00", "2025-06-30 22:00:00"),  # active
+    13: ("2025-03-03 09:00:00", "2025-06-16 08:00:00"),
+    FAR_ID: ("2024-09-01 00:00:00", "2025-06-02 00:00:00"),
+}
+
+
+def members(spark, extra=()):
+    at = dt.datetime.fromisoformat
+    rows = [(f"{u:024x}", u, "login", at(last), (f"m{u}@example.test", at(since))) for u, (since, last) in MEMBERS.items()]
     return spark.createDataFrame(rows + list(extra), SCHEMAS["event_docs"])
 
 
@@ -41,45 +40,45 @@ def ids(df, col="user_id"):
 
 
 def test_inactive_users_strict_bounds(spark):
-    assert ids(archive.inactive_users(ten_users(spark), AS_OF)) == [123, 124, 125, 126]
+    assert ids(archive.inactive_users(members(spark), AS_OF)) == [7, 13, FAR_ID]
 
 
 def test_recent_event_without_profile_does_not_protect(spark):
+    recent, old = dt.datetime(2025, 6, 29), dt.datetime(2025, 4, 1)
     extra = [
-        ("a" * 24, 123, "login", dt.datetime(2024, 2, 4), None),                                          # recent, no profile
-        ("b" * 24, 124, "login", dt.datetime(2024, 2, 4), ("x@example.test", dt.datetime(2023, 12, 2))),  # recent, profile
-        ("c" * 24, 200, "login", dt.datetime(2024, 1, 1), ("y@example.test", dt.datetime(2024, 1, 20))),  # registered recently
-        ("d" * 24, None, "login", dt.datetime(2024, 1, 1), ("z@example.test", dt.datetime(2023, 11, 1))), # no user
-        ("e" * 24, 201, "login", None, ("w@example.test", dt.datetime(2023, 11, 1))),                      # no event time
+        ("a" * 24, 7, "login", recent, None),  # no profile
+        ("b" * 24, 13, "login", recent, ("x@example.test", old)),
+        ("c" * 24, 200, "login", old, ("y@example.test", dt.datetime(2025, 6, 20))),  # registered recently
+        ("d" * 24, None, "login", old, ("z@example.test", old)),
+        ("e" * 24, 201, "login", None, ("w@example.test", old)),
     ]
-    docs = ten_users(spark, extra)
-    assert ids(archive.inactive_users(docs, AS_OF)) == [123, 125, 126]
-    stale = ids(archive.stale_events(docs, AS_OF))
-    assert stale == [None, 123, 124, 125, 126]
+    docs = members(spark, extra)
+    assert ids(archive.inactive_users(docs, AS_OF)) == [7, FAR_ID]
+    assert ids(archive.stale_events(docs, AS_OF)) == [None, 7, 13, FAR_ID]
 
 
 def test_archive_split_is_a_partition_and_rerun_moves_nothing(spark):
-    docs = ten_users(spark, [("f" * 24, 123, "logout", dt.datetime(2024, 2, 4), None), ("0" * 24, None, "login", None, None)])
+    docs = members(spark, [("f" * 24, 7, "logout", dt.datetime(2025, 6, 29), None), ("0" * 24, None, "login", None, None)])
     run = new_run_dir(spark, "test_archive")
     paths = document_jobs.archive_run(spark, docs, f"{run}/w1", f"{run}/archive", f"{run}/reports", f"{run}/live1", AS_OF)
     archived = spark.read.parquet(paths["archive"])
     live = spark.read.parquet(paths["live"])
     assert sorted(ids(archived, "_id") + ids(live, "_id")) == ids(docs, "_id")
-    assert set(ids(archived)) == {123, 124, 125, 126}
+    assert set(ids(archived)) == {7, 13, FAR_ID}
     assert "f" * 24 in ids(archived, "_id")
     report = document_jobs.read_report(spark, paths["report"]).collect()
-    assert [tuple(r) for r in report] == [("2024-02-05", 4, [123, 124, 125, 126])]
+    assert [tuple(r) for r in report] == [("2025-07-01", 3, [7, 13, FAR_ID])]
 
     again = document_jobs.archive_run(spark, live, f"{run}/w2", f"{run}/archive", f"{run}/reports", f"{run}/live2", AS_OF)
     assert spark.read.parquet(again["archive"]).count() == archived.count()
     rerun_report = document_jobs.read_report(spark, again["report"]).collect()
-    assert [tuple(r) for r in rerun_report] == [("2024-02-05", 0, [])]
+    assert [tuple(r) for r in rerun_report] == [("2025-07-01", 0, [])]
     assert spark.read.parquet(again["live"]).count() == live.count()
 
 
 def test_empty_report(spark):
-    report = archive.archive_report(ten_users(spark).limit(0).select("user_id"), AS_OF).collect()
-    assert [tuple(r) for r in report] == [("2024-02-05", 0, [])]
+    report = archive.archive_report(members(spark).limit(0).select("user_id"), AS_OF).collect()
+    assert [tuple(r) for r in report] == [("2025-07-01", 0, [])]
 
 
 def test_event_docs_json_round_trip(spark, odd_dir):
@@ -92,14 +91,15 @@ def test_event_docs_json_round_trip(spark, odd_dir):
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, docs.collect()))
 
 
-# A five-document catalog: two wines, two beers, one whisky, plus a repeated name and a missing flag.
+# Made-up drinks: a beer name held twice, unset and false flags, a rating on the bound of 4.7, a missing price.
 CATALOG = [
-    ("a1", "Chateau Fin", "wine", 50.0, "France", True, 2015, "Bordeaux", ["Merlot"], (4.8, [1, 2]), None, None, None, None),
-    ("a2", "Rosso Vero", "wine", 30.0, "Italy", True, 2019, "Tuscany", ["Sangiovese"], (4.7, [3]), None, None, None, None),
-    ("a3", "Harbour Stout", "beer", 2.49, "Ireland", True, None, None, None, None, 0.5, 4.2, ["stout"], None),
-    ("a4", "Canyon Ale", "beer", 3.99, "USA", False, None, None, None, None, 0.33, 5.0, ["ale"], None),
-    ("a5", "Glen Hollow", "whisky", 45.0, "Scotland", True, None, None, None, None, None, 40.0, None, 12),
-    ("a6", "Harbour Stout", "beer", 2.79, "Ireland", None, None, None, None, (None, []), 0.5, 4.2, None, None),
+    ("p10", "Tide Dry", "cider", 6.5, "Poland", True, None, None, None, None, 0.75, 4.5, ["dry"], None),
+    ("p11", "Ölkar", "beer", 1.8, "Norway", None, None, None, None, (None, []), 0.33, 4.7, None, None),
+    ("p12", "Ölkar", "beer", 2.2, "Norway", True, None, None, None, None, 0.5, 4.7, ["pale", "dry"], None),
+    ("p13", "Brack", "beer", 3.1, "Chile", False, None, None, None, None, 0.5, 6.0, [], None),
+    ("p14", "Vinha Nova", "wine", 19.0, "Portugal", True, 2021, "Dão", ["Jaen", "Alfrocheiro"], (4.7, [5]), None, None, None, None),
+    ("p15", "Clos Gris", "wine", 88.0, "Chile", True, 2011, None, ["País"], (4.75, [4, 5]), None, None, None, None),
+    ("p16", "Oak Nine", "whisky", None, "Japan", False, None, None, None, None, None, 40.0, None, 9),
 ]
 
 
@@ -109,25 +109,25 @@ def products(spark):
 
 
 def test_catalog_queries(spark, products):
-    assert ids(catalog.top_rated_wines(products), "_id") == ["a1"]
-    assert ids(catalog.distinct_countries(products), "country") == ["France", "Ireland", "Italy", "Scotland", "USA"]
+    assert ids(catalog.top_rated_wines(products), "_id") == ["p15"]
+    assert ids(catalog.distinct_countries(products), "country") == ["Chile", "Japan", "Norway", "Poland", "Portugal"]
     avg = [tuple(r) for r in catalog.avg_price_by_country(products).collect()]
-    assert avg == [("USA", 3.99), ("Ireland", pytest.approx(2.64))]
+    assert avg == [("Chile", 3.1), ("Norway", pytest.approx(2.0))]
     assert catalog.name_and_price(products).columns == ["name", "price"]
-    assert ids(catalog.find_first(products, catalog.first_name_of_type(products)), "_id") == ["a3"]
+    assert ids(catalog.find_first(products, catalog.first_name_of_type(products)), "_id") == ["p11"]
     assert catalog.find_first(products, "No Such Drink").count() == 0
 
 
 def test_catalog_edit_script_order(spark, products):
     repriced = catalog.update_one_price(products)
     prices = {r._id: r.price for r in repriced.collect()}
-    assert prices["a3"] == 2.99 and prices["a6"] == 2.79
+    assert prices["p11"] == 2.99 and prices["p12"] == 2.2
     stocked = catalog.set_field(repriced, "stock", 100)
     kept, obs = catalog.delete_unavailable(stocked)
     rows = kept.collect()
-    assert sorted(r._id for r in rows) == ["a1", "a2", "a3", "a5", "a6"]
+    assert sorted(r._id for r in rows) == ["p10", "p11", "p12", "p14", "p15"]
     assert all(r.stock == 100 for r in rows)
-    assert obs.get["deleted"] == 1
+    assert obs.get["deleted"] == 2
 
 
 def test_catalog_job_writes_deletion_report(spark, small_dir):

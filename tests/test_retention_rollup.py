@@ -8,18 +8,17 @@ import random
 from pyspark.sql import functions as F
 
 from tidewater.operators import retention, rollup
+from tidewater.plans import event_store
+from tidewater.session import new_run_dir
 from tidewater.sources.tables import SCHEMAS
 
-T = dt.datetime(2025, 7, 1, 12, 0, 0)
-
-# Twenty events of six users, dated relative to the run day T: (days before T, user, type, points).
-SEED_EVENTS = [
-    (10, 1, "login", 0), (10, 2, "signup", 0), (10, 3, "login", 0),
-    (7, 1, "login", 0), (7, 2, "login", 0), (7, 3, "purchase", 30),
-    (5, 1, "purchase", 50), (5, 2, "logout", 0), (5, 4, "login", 0),
-    (3, 1, "login", 0), (3, 3, "purchase", 70), (3, 5, "signup", 0),
-    (1, 2, "purchase", 20), (1, 4, "logout", 0), (1, 5, "login", 0),
-    (0, 1, "purchase", 25), (0, 2, "login", 0), (0, 3, "logout", 0), (0, 6, "signup", 0), (0, 6, "purchase", 100),
+# Made-up accounts of one week: events at both ends of a day, a repeated row, returns on day 7 and day 8.
+BIG_ID = 2**40 + 3
+WEEK = [
+    (70, "login", 0, "2025-06-02 00:00:00"), (70, "purchase", 40, "2025-06-02 23:59:59"), (70, "login", 0, "2025-06-09 08:15:00"),
+    (71, "login", 0, "2025-06-02 12:00:00"), (71, "login", 0, "2025-06-02 12:00:00"), (71, "login", 0, "2025-06-10 00:00:00"),
+    (72, "signup", 0, "2025-06-03 17:30:00"),
+    (BIG_ID, "purchase", 5, "2025-06-03 09:00:00"), (BIG_ID, "logout", 0, "2025-06-04 00:00:00"),
 ]
 
 
@@ -28,32 +27,29 @@ def events_df(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["user_events"])
 
 
-def seed(spark):
-    return events_df(spark, [(u, t, p, T - dt.timedelta(days=d), T - dt.timedelta(days=d)) for d, u, t, p in SEED_EVENTS])
+def week(spark):
+    return events_df(spark, [(u, t, p, dt.datetime.fromisoformat(at), dt.datetime.fromisoformat(at)) for u, t, p, at in WEEK])
 
 
-def day(n):
-    return (T - dt.timedelta(days=n)).date()
+def june(day):
+    return dt.date(2025, 6, day)
 
 
-def test_seed_rollup(spark):
-    out = {(r.event_date, r.event_type): (r.unique_users, r.total_points, r.total_actions) for r in rollup.daily_rollup(seed(spark)).collect()}
-    assert len(out) == 17
-    assert sum(v[1] for v in out.values()) == 295
-    assert sum(v[2] for v in out.values()) == 20
-    assert out[(day(10), "login")] == (2, 0, 2)
-    assert out[(day(7), "purchase")] == (1, 30, 1)
-    assert out[(day(0), "purchase")] == (2, 125, 2)
+def test_rollup_of_a_week(spark):
+    out = {(r.event_date, r.event_type): (r.unique_users, r.total_points, r.total_actions) for r in rollup.daily_rollup(week(spark)).collect()}
+    assert out == {
+        (june(2), "login"): (2, 0, 3),
+        (june(2), "purchase"): (1, 40, 1),
+        (june(3), "purchase"): (1, 5, 1),
+        (june(3), "signup"): (1, 0, 1),
+        (june(4), "logout"): (1, 0, 1),
+        (june(9), "login"): (1, 0, 1),
+        (june(10), "login"): (1, 0, 1),
+    }
 
 
-def test_seed_retention(spark):
-    rows = [tuple(r) for r in retention.retention_7d(seed(spark)).collect()]
-    assert rows == [
-        (day(10), 3, 3, "100%"),
-        (day(5), 1, 1, "100%"),
-        (day(3), 1, 1, "100%"),
-        (day(0), 1, 0, "0%"),
-    ]
+def test_retention_of_a_week(spark):
+    assert [tuple(r) for r in retention.retention_7d(week(spark)).collect()] == [(june(2), 2, 1, "50%"), (june(3), 2, 1, "50%")]
 
 
 def test_return_window_edges(spark):
@@ -199,7 +195,7 @@ def test_pairs_formulation_equals_window_formulation(spark, odd_dir, small_dir):
     for folder in (odd_dir, small_dir):
         events = read_table(spark, folder, "user_events")
         assert [tuple(r) for r in retention.retention_by_pairs(events).collect()] == [tuple(r) for r in retention.retention_7d(events).collect()]
-    assert [tuple(r) for r in retention.retention_by_pairs(seed(spark)).collect()] == [tuple(r) for r in retention.retention_7d(seed(spark)).collect()]
+    assert [tuple(r) for r in retention.retention_by_pairs(week(spark)).collect()] == [tuple(r) for r in retention.retention_7d(week(spark)).collect()]
 
 
 def test_cohort_activity_left_keeps_users_without_range_activity(spark):
@@ -237,3 +233,16 @@ def test_expiring_stored_state_keeps_whole_recent_days(spark, small_dir):
     got = sorted(tuple(r) for r in rollup.merge_state_exact(spark.read.parquet(f"{run}/kept")).collect())
     want = sorted(tuple(r) for r in expiry.expire_dates(rollup.daily_rollup(events), "event_date", as_of).collect())
     assert got == want and min(r[0] for r in got) == dt.date(2025, 4, 19)
+
+
+def test_expired_store_keeps_rows_without_a_time(spark):
+    """Made-up events: one without a time, one alive, one expired; then a day by which all have expired."""
+    run = new_run_dir(spark, "test_expire_store")
+    rows = [(1, "login", 0, None), (2, "login", 0, dt.datetime(2025, 6, 20)), (3, "login", 0, dt.datetime(2025, 3, 2))]
+    events = events_df(spark, [(*r, dt.datetime(2025, 6, 21)) for r in rows]).withColumn("event_date", F.to_date("event_time"))
+    events.write.partitionBy("event_date").parquet(f"{run}/store")
+    left = event_store.read_store(spark, event_store.expire_store(spark, f"{run}/store", f"{run}/july", "2025-07-01"))
+    assert sorted(r.user_id for r in left.collect()) == [1, 2]
+    timed = events.where("event_time is not null")
+    timed.write.partitionBy("event_date").parquet(f"{run}/timed")
+    assert event_store.read_store(spark, event_store.expire_store(spark, f"{run}/timed", f"{run}/later", "2026-07-01")).count() == 0

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tidewater.operators import events as event_ops
 from tidewater.operators import expiry
@@ -43,7 +44,8 @@ def load_events(spark: SparkSession, raw: DataFrame, store_path: str, quarantine
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored rows of an event store, with event_date."""
-    return spark.read.parquet(store_path).select(*event_ops.STORE_COLUMNS)
+    schema = StructType([*SCHEMAS["user_events"].fields, StructField("event_date", DateType())])
+    return storage.read_or_empty(spark, store_path, schema).select(*event_ops.STORE_COLUMNS)
 
 
 def load_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +93,12 @@ def expire_store(spark: SparkSession, store_path: str, out_path: str, as_of: str
     """Write the rows alive at ``as_of`` as a new snapshot.
 
     Date partitions older than the cutoff day are skipped at planning time (partition pruning);
-    only the boundary day is filtered row by row.
+    only the boundary day is filtered row by row. Rows without a time cannot expire and are kept.
     """
     cutoff = expiry.partition_cutoff(as_of, days)
-    store = spark.read.parquet(store_path)
-    kept = expiry.expire_rows(store.where(F.col("event_date") >= F.lit(cutoff)), "event_time", as_of, days)
+    store = read_store(spark, store_path)
+    live = store.where(F.col("event_date").isNull() | (F.col("event_date") >= F.lit(cutoff)))
+    kept = expiry.expire_rows(live, "event_time", as_of, days)
     storage.write_snapshot(_clustered(kept), out_path, partition_by=["event_date"], sort_within=STORE_SORT)
     return out_path
 
