@@ -48,6 +48,8 @@ def test_update_job_numbers_log_rows_after_existing(spark):
     log = spark.read.parquet(f"{run}/log").collect()
     assert sorted(r.id for r in log) == list(range(1, 11))
     assert sorted(r.user_id for r in log if r.field_changed == "role") == [1, 3, 5, 7, 9]
+    audit_jobs.update_and_log(spark, users, f"{run}/a1", f"{run}/log", "role", "QA", "role", "DA", T0)
+    assert sorted(spark.read.parquet(f"{run}/log").collect()) == sorted(log)  # a rerun changes nothing
 
 
 def test_audit_changes_null_safe_per_field(spark):
@@ -106,6 +108,7 @@ def test_export_windows_and_csv_round_trip(spark):
     assert sorted(map(tuple, two_days.collect())) == sorted(tuple(r) for r in rows if r[0] in (2, 3, 4, 9))
     yesterday = audit_jobs.read_export(spark, audit_jobs.export_audit(log, out, run_date, "yesterday"))
     assert sorted(r.id for r in yesterday.collect()) == [3, 4, 9]
+    assert sorted(r.id for r in two_days.collect()) == [2, 3, 4, 9]  # both exports of a date exist
 
 
 def logins_df(spark, rows):

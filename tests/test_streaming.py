@@ -173,6 +173,30 @@ def test_compacted_state_gives_the_same_results(spark, events, odd_dir):
     assert got == want
 
 
+def test_audit_stream_compacted_between_a_write_and_its_commit(spark, odd_dir, monkeypatch):
+    users, edits = read_table(spark, odd_dir, "app_users"), read_table(spark, odd_dir, "app_user_edits")
+    parts = split(edits, "edit_id", [edits.agg(F.max("edit_id")).first()[0] // 2])
+    run = new_run_dir(spark, "test_audit_replay")
+    paths, snap = (f"{run}/audit", f"{run}/images", f"{run}/cp"), f"{run}/compacted"
+
+    def stream(s):
+        audit_stream.run_audit_stream(spark, users, s, *paths, compacted_path=snap)
+
+    def write_then_fail(df, path, batch_id):
+        write_batch(df, path, batch_id)
+        if path == paths[1]:
+            raise RuntimeError("stopped before the commit")
+
+    land_and_run(spark, parts[:1], "app_user_edits", f"{run}/landing", stream)
+    with monkeypatch.context() as m, pytest.raises(Exception):
+        m.setattr(audit_stream, "write_batch", write_then_fail)
+        land_and_run(spark, parts[1:], "app_user_edits", f"{run}/landing", stream)
+    assert audit_stream.compact_images(spark, users, paths[1], snap) == 0
+    stream(spark.readStream.schema(SCHEMAS["app_user_edits"]).parquet(f"{run}/landing"))
+    got = sorted(map(tuple, audit_stream.read_audit(spark, paths[0]).collect()), key=repr)
+    assert got == sorted(map(tuple, audit.audit_changes(users, edits).collect()), key=repr)
+
+
 def test_ingest_batch_without_good_messages(spark):
     # A made-up batch of undecodable messages followed by a good one.
     rows = [("logins_ingest", 0, 0, dt.datetime(2025, 3, 1), "{broken"), ("logins_ingest", 0, 1, dt.datetime(2025, 3, 1), None)]

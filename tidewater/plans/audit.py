@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +55,13 @@ def snapshot_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.snapshot_diff(users, audit.current_users(users, edits))
 
 
-def next_log_id(spark: SparkSession, log_path: str) -> int:
-    """Highest id in the audit log at ``log_path`` (0 when the log does not exist yet)."""
+def last_log_id(spark: SparkSession, log_path: str, run_id: str) -> int:
+    """The id after which ``run_id`` numbers its rows in the audit log: a rerun keeps the ids it had."""
     log = storage.read_existing(spark, log_path)
     if log is None:
         return 0
-    return int(log.agg(F.max("id")).first()[0] or 0)
+    first, last = log.agg(F.min(F.when(F.col("run_id") == run_id, F.col("id"))), F.max("id")).first()
+    return int(last or 0) if first is None else int(first) - 1
 
 
 def update_and_log(
@@ -74,16 +76,17 @@ def update_and_log(
     changed_at: str | dt.datetime,
     changed_by: str | None = None,
 ) -> DataFrame:
-    """Write the updated table as a new snapshot and append one audit row per value actually changed.
+    """Write the updated table as a new snapshot and log one audit row per value actually changed.
 
-    Audit ids continue after the log's highest id. The snapshot is written first; the log rows
-    are computed from the input snapshot, so a rerun after a stop logs the same rows again only
-    if the log append itself had not happened.
+    Audit ids continue after the log's highest id. The log is partitioned by ``run_id``, a digest
+    of the snapshot path and the update, so a rerun with the same arguments replaces its own rows.
     """
+    update = (snapshot_path, set_column, set_value, where_column, where_value, str(changed_at), changed_by)
+    run_id = f"run-{sha256(repr(update).encode()).hexdigest()[:16]}"
     storage.write_snapshot(audit.update_where(accounts, set_column, set_value, where_column, where_value), snapshot_path)
     rows = audit.update_audit_rows(accounts, set_column, set_value, where_column, where_value, changed_at, changed_by)
-    numbered = with_dense_ids(rows, next_log_id(spark, log_path), "id").select(*audit.LOG_COLUMNS)
-    storage.append_rows(numbered, log_path)
+    numbered = with_dense_ids(rows, last_log_id(spark, log_path, run_id), "id").select(*audit.LOG_COLUMNS)
+    storage.overwrite_partitions(numbered.withColumn("run_id", F.lit(run_id)), log_path, ["run_id"])
     return spark.read.parquet(snapshot_path).select(*audit.ACCOUNT_COLUMNS)
 
 
@@ -104,19 +107,20 @@ def update_where_job(
     )
 
 
-def export_path(out_root: str, run_date: dt.date) -> str:
-    """Folder of the audit export of ``run_date``."""
-    return f"{out_root}/users_audit_export_{run_date.isoformat()}"
+def export_path(out_root: str, run_date: dt.date, window: str = "two_days") -> str:
+    """Folder of the audit export of ``run_date``; exports of other windows than two days name theirs."""
+    suffix = "" if window == "two_days" else f"_{window}"
+    return f"{out_root}/users_audit_export_{run_date.isoformat()}{suffix}"
 
 
 def export_audit(audit_log: DataFrame, out_root: str, run_date: dt.date = DEFAULT_RUN_DATE, window: str = "two_days") -> str:
     """Write the audit rows of the run's window as CSV with a header under a dated name.
 
-    The export is a folder of part files (one per task); a rerun for the same date replaces it.
+    The export is a folder of part files (one per task); a rerun for the same date and window replaces it.
     """
     start, end, inclusive = audit.export_window(run_date, window)
     rows = audit.changed_between(audit_log, start, end, inclusive)
-    path = export_path(out_root, run_date)
+    path = export_path(out_root, run_date, window)
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 

@@ -11,9 +11,9 @@ micro-batch of edits (in edit_id order):
 3. audit rows and the batch's images are written as partition ``batch_id=<n>`` of their tables,
    so a replayed batch rewrites the same rows and a restart continues after the last commit.
 
-``compact_images`` folds the starting table and the logged images into one latest image per
-account, recording the highest batch folded in; a stream given that snapshot reads it plus only
-newer image partitions instead of the whole log.
+``compact_images`` folds the starting table and the logged images of committed batches into one
+latest image per account, recording the highest batch folded in; a stream given that snapshot
+reads it plus only newer image partitions instead of the whole log.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ from tidewater.plans import storage
 from tidewater.streaming.common import earlier_batches, run_available, write_batch
 
 IMAGE_COLUMNS = ["id", "edit_id", "op", "name", "email", "role", "updated_at", "changed_at", "changed_by"]
+AUDIT_SCHEMA = (
+    "edit_id long, user_id long, changed_at timestamp, changed_by string, "
+    "field_changed string, old_value string, new_value string"
+)
 
 
 def _latest(images: DataFrame) -> DataFrame:
@@ -34,11 +38,17 @@ def _latest(images: DataFrame) -> DataFrame:
 
 
 def known_images(spark: SparkSession, users: DataFrame, images_path: str, batch_id: int, compacted_path: str | None = None) -> DataFrame:
-    """(id, edit_id, tracked fields) rows known before ``batch_id``: base rows and logged images."""
+    """(id, edit_id, tracked fields) rows known before ``batch_id``: base rows and logged images.
+
+    A snapshot into which ``batch_id`` itself is folded is ignored, as a replay must not see its own rows.
+    """
     folded = None
     snapshot = storage.read_existing(spark, compacted_path) if compacted_path else None
     if snapshot is not None:
         folded = snapshot.agg(F.max("folded_upto")).first()[0]
+        if folded is not None and folded >= batch_id:
+            snapshot = folded = None
+    if snapshot is not None:
         known = snapshot.select("id", "edit_id", *audit.TRACKED)
     else:
         known = users.select("id", F.lit(FIRST_SEQ).cast("long").alias("edit_id"), *audit.TRACKED)
@@ -60,11 +70,15 @@ def prior_images(
 
 
 def compact_images(spark: SparkSession, users: DataFrame, images_path: str, out_path: str, previous_compacted: str | None = None) -> int:
-    """Write one latest image per account (starting table plus logged images) with ``folded_upto``."""
-    high = spark.read.parquet(images_path).agg(F.max("batch_id")).first()[0]
-    latest = _latest(known_images(spark, users, images_path, int(high) + 1, previous_compacted))
-    storage.write_snapshot(latest.withColumn("folded_upto", F.lit(int(high)).cast("long")), out_path)
-    return int(high)
+    """Write one latest image per account and return ``folded_upto``, the highest batch folded in.
+
+    The newest logged batch stays out: a stop may have come between its write and its commit, and
+    its replay compares with the images before it. Batches run in turn, so all others are committed.
+    """
+    newest = int(spark.read.parquet(images_path).agg(F.max("batch_id")).first()[0])
+    latest = _latest(known_images(spark, users, images_path, newest, previous_compacted))
+    storage.write_snapshot(latest.withColumn("folded_upto", F.lit(newest - 1).cast("long")), out_path)
+    return newest - 1
 
 
 def batch_audit_rows(prior: DataFrame, edits: DataFrame) -> DataFrame:
@@ -96,5 +110,5 @@ def run_audit_stream(
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
-    """Every audit row the stream has written."""
-    return spark.read.parquet(audit_path).select(*audit.AUDIT_COLUMNS)
+    """Every audit row the stream has written; none if no edit changed a tracked field."""
+    return storage.read_or_empty(spark, audit_path, AUDIT_SCHEMA).select(*audit.AUDIT_COLUMNS)
