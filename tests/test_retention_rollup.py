@@ -246,3 +246,10 @@ def test_expired_store_keeps_rows_without_a_time(spark):
     timed = events.where("event_time is not null")
     timed.write.partitionBy("event_date").parquet(f"{run}/timed")
     assert event_store.read_store(spark, event_store.expire_store(spark, f"{run}/timed", f"{run}/later", "2026-07-01")).count() == 0
+
+
+def test_rollup_with_every_day_expired_is_empty(spark, odd_dir):
+    from tidewater.plans import rollups
+
+    kept = rollups.expire_rollup_report(spark, odd_dir, "2026-06-01 00:00:00")
+    assert kept.columns == rollup.ROLLUP_COLUMNS and kept.count() == 0

@@ -165,18 +165,11 @@ def merge_state_exact(state: DataFrame) -> DataFrame:
 
 
 def daily_active_users(state: DataFrame) -> DataFrame:
-    """Distinct users per event_date over all event types, from exact state alone.
+    """Distinct users per event_date over all event types, from per-user state alone.
 
-    The bitmaps of every type and batch of a day are OR-ed per bucket, so a user active in
-    several types counts once; no raw events are read.
+    A user active in several types or batches of a day counts once; no raw events are read.
     """
-    return (
-        state.select("event_date", F.explode("user_buckets").alias("b"))
-        .groupBy("event_date", F.col("b.bucket").alias("bucket"))
-        .agg(F.bitmap_count(F.bitmap_or_agg("b.bitmap")).alias("n"))
-        .groupBy("event_date")
-        .agg(F.sum("n").cast("long").alias("active_users"))
-    )
+    return state.groupBy("event_date").agg(F.count_distinct("user_id").alias("active_users"))
 
 
 def merge_state_sketch(state: DataFrame) -> DataFrame:

@@ -57,18 +57,21 @@ def write_partial_state(events: DataFrame, path: str, sketch: bool = False, mode
     return storage.overwrite_partitions(state.repartitionByRange("batch_id", "event_date"), path, ["batch_id"])
 
 
-def rollup_merge_report(spark: SparkSession, data_dir: str, mode: str = "exact") -> DataFrame:
-    """Store partials per ingest day (``exact`` bitmaps or per-user ``rows``), then merge them without the raw rows."""
-    path = new_run_dir(spark, "rollup_state")
-    write_partial_state(by_ingest_day(read_table(spark, data_dir, "user_events")), path, mode=mode)
-    return STATE_MERGERS[mode](spark.read.parquet(path))
+def _stored_state(spark: SparkSession, data_dir: str, name: str, mode: str) -> DataFrame:
+    """Write the partial state of ``user_events`` per ingest day and return it as read back."""
+    events = by_ingest_day(read_table(spark, data_dir, "user_events"))
+    path = write_partial_state(events, new_run_dir(spark, name), mode=mode)
+    return storage.read_snapshot(spark, path, STATE_BUILDERS[mode](events).schema)
+
+
+def rollup_merge_report(spark: SparkSession, data_dir: str, mode: str = "rows") -> DataFrame:
+    """Store partials per ingest day (per-user ``rows`` or ``exact`` bitmaps), then merge them without the raw rows."""
+    return STATE_MERGERS[mode](_stored_state(spark, data_dir, "rollup_state", mode))
 
 
 def rollup_merge_sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``rollup_merge_report`` with fixed-size distinct-user sketches."""
-    path = new_run_dir(spark, "rollup_sketch_state")
-    write_partial_state(by_ingest_day(read_table(spark, data_dir, "user_events")), path, sketch=True)
-    return rollup.merge_state_sketch(spark.read.parquet(path))
+    return rollup.merge_state_sketch(_stored_state(spark, data_dir, "rollup_sketch_state", "sketch"))
 
 
 def compact(spark: SparkSession, partial_path: str, compacted_path: str, previous_compacted: str | None = None) -> tuple[str, int | None]:
@@ -124,14 +127,12 @@ def expire_rollup_report(spark: SparkSession, data_dir: str, as_of: str = ROLLUP
     The exact aggregate state of ``user_events`` is expired by day and the kept state is written
     as a new date-partitioned snapshot (one write), then merged into the daily rows.
     """
-    state = rollup.rollup_state_exact(read_table(spark, data_dir, "user_events"))
+    state = rollup.rollup_state_rows(read_table(spark, data_dir, "user_events"))
     kept = expiry.expire_dates(state, "event_date", as_of, expiry.ROLLUP_DAYS)
     path = storage.write_snapshot(kept.repartitionByRange("event_date"), new_run_dir(spark, "rollup_expired"), partition_by=["event_date"])
-    return rollup.merge_state_exact(spark.read.parquet(path))
+    return rollup.merge_state_rows(storage.read_snapshot(spark, path, kept.schema))
 
 
 def daily_active_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per day over all event types, merged from stored exact partials only."""
-    path = new_run_dir(spark, "dau_state")
-    write_partial_state(by_ingest_day(read_table(spark, data_dir, "user_events")), path)
-    return rollup.daily_active_users(spark.read.parquet(path))
+    return rollup.daily_active_users(_stored_state(spark, data_dir, "dau_state", "rows"))
