@@ -61,7 +61,7 @@ def similar_documents(
     roots = connected_components(links, work, "pivot-components")
     marked = lists.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     rest = _by_token(marked).mapInArrow(partial(_list_pairs, percent=percent, across=True), PAIRS)
-    links = links.union(_linked(rest, sets, percent, work, "others"))
+    links = roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(_linked(rest, sets, percent, work, "others"))
     roots = connected_components(links, work, "components")
 
     out = work.save(_labelled(keys, roots).withColumnRenamed("id", id_col), "result")
