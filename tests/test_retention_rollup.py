@@ -253,3 +253,17 @@ def test_rollup_with_every_day_expired_is_empty(spark, odd_dir):
 
     kept = rollups.expire_rollup_report(spark, odd_dir, "2026-06-01 00:00:00")
     assert kept.columns == rollup.ROLLUP_COLUMNS and kept.count() == 0
+
+
+def test_batches_offered_again_add_nothing(spark):
+    day = dt.datetime(2025, 4, 2, 8)
+    raw = spark.createDataFrame([(i, "login", None, day - dt.timedelta(days=i % 3), day) for i in range(1, 13)], "user_id long, event_type string, points_spent long, event_time timestamp, ingested_at timestamp")
+    raw = raw.select(*SCHEMAS["user_events"].fieldNames())
+    offers = raw.withColumn("batch_id", F.col("user_id") % 2).crossJoin(spark.range(2).withColumnRenamed("id", "offer"))
+    run = new_run_dir(spark, "test_append")
+    paths = (f"{run}/store", f"{run}/rejects", f"{run}/ledger")
+    assert event_store.append_batches(spark, offers.where("batch_id = 0"), *paths) == 1
+    assert event_store.append_batches(spark, offers, *paths) == 1
+    assert event_store.append_batches(spark, offers, *paths) == 0
+    assert sorted(r.user_id for r in event_store.read_store(spark, paths[0]).collect()) == list(range(1, 13))
+    assert sorted((r.batch_id, r.rows) for r in spark.read.parquet(paths[2]).collect()) == [(0, 6), (1, 6)]

@@ -1,8 +1,9 @@
 """The event store: a date-partitioned Parquet table of validated raw activity.
 
-Layout: ``<store>/event_date=YYYY-MM-DD/[batch_id=N/]part-*.parquet``, rows sorted by
-event_type and event_time inside each file, so date filters prune partitions and type/time
-filters skip row groups by their min/max statistics.
+A loaded store lies in ``event_date=YYYY-MM-DD`` folders, rows sorted by event_type and
+event_time inside each file, so date filters prune partitions and type/time filters skip row
+groups by their min/max statistics. A store that grows by batches lies in ``batch_id=N`` folders
+instead, so that late rows add no folder per date; its files are sorted by date first.
 
 Writes are range-partitioned on (event_date, event_type, event_time) before the write: each task
 then holds a contiguous slice, writes one or two date folders instead of one file per date,
@@ -55,37 +56,39 @@ def load_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_events(spark, raw, f"{run}/store", f"{run}/quarantine")
 
 
-def appended_batches(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Batch ids already recorded in the ledger (empty when there is no ledger yet)."""
-    ledger = storage.read_existing(spark, ledger_path)
-    if ledger is not None:
-        return ledger.select("batch_id")
-    return spark.createDataFrame([], "batch_id long")
+def new_batches(spark: SparkSession, offered: DataFrame, ledger_path: str) -> DataFrame:
+    """``batch_id``, its first ``offer`` and number of rows, for each offered batch that the ledger lacks."""
+    first = offered.groupBy("batch_id", "offer").agg(F.count(F.lit(1)).alias("rows"))
+    first = first.groupBy("batch_id").agg(F.min(F.struct("offer", "rows")).alias("first")).select("batch_id", "first.*")
+    done = storage.read_existing(spark, ledger_path)
+    return first if done is None else first.join(done, "batch_id", "left_anti")
 
 
-def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, quarantine_path: str, ledger_path: str) -> DataFrame:
+def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, quarantine_path: str, ledger_path: str) -> int:
     """Append offered batches of raw rows to the store, each batch at most once.
 
     ``offered`` holds raw rows with ``batch_id`` and ``offer`` (the attempt number; the same
     batch may be offered more than once). Batches already in the ledger are skipped; of a batch
     offered several times in one call only its first offer is used. Data is written before the
-    ledger, into partitions keyed by (event_date, batch_id) with dynamic overwrite, so a crash
-    between the two writes is repaired by the retry rewriting the same partitions.
+    ledger, into batch partitions with dynamic overwrite, so a crash between the two writes is
+    repaired by the retry rewriting the same partitions.
 
-    Returns the ledger rows added by this call.
+    The batches to add are chosen in a table with one row per batch. It is held and counted first,
+    so Spark knows its size and joins the raw rows to it in place as long as it is small.
+
+    Returns the number of batches added by this call.
     """
-    done = appended_batches(spark, ledger_path)
-    first_offer = offered.groupBy("batch_id").agg(F.min("offer").alias("offer"))
-    fresh = (
-        offered.join(done, "batch_id", "left_anti")
-        .join(first_offer, ["batch_id", "offer"], "left_semi")
-        .drop("offer")
-    )
-    valid, rejected = event_ops.split_valid(fresh)
-    storage.overwrite_partitions(rejected.repartitionByRange("batch_id"), quarantine_path, ["batch_id"])
-    storage.overwrite_partitions(_clustered(valid), store_path, ["event_date", "batch_id"], sort_within=STORE_SORT)
-    added = fresh.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("appended_at", F.current_timestamp())
-    storage.append_rows(added, ledger_path)
+    chosen = new_batches(spark, offered, ledger_path).persist()
+    try:
+        added = chosen.count()
+        if added:
+            valid, rejected = event_ops.split_valid(offered.join(chosen, ["batch_id", "offer"], "left_semi").drop("offer"))
+            storage.overwrite_partitions(rejected.repartitionByRange("batch_id", "ingested_at"), quarantine_path, ["batch_id"])
+            order = ["batch_id", *STORE_SORT]
+            storage.overwrite_partitions(valid.repartitionByRange(*order), store_path, ["batch_id"], sort_within=order)
+            storage.append_rows(chosen.select("batch_id", "rows", F.current_timestamp().alias("appended_at")), ledger_path)
+    finally:
+        chosen.unpersist()
     return added
 
 
