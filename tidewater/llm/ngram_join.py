@@ -7,8 +7,9 @@ shingles last, so that passages which many documents share make few long lists.
 
 A list is sorted by set size. A set skips the rest of its list from the first set that is too
 large, and the sets whose place in the order leaves too little overlap. Each list first compares
-its members with two pivots only. Members that a pivot links already lie in one component, so the
-second pass derives their answer from the pivot's and compares only across components. That finds
+its members with a few pivots only, those with the smallest keys, so that lists of the same sets agree.
+Members that a pivot links already lie in one component, so the next pass derives their answer
+from the pivot's: it compares more pivots, and the last pass all sets, across components only. That finds
 every component without listing the pairs within groups of copies.
 """
 
@@ -28,6 +29,8 @@ from tidewater.llm.shingles import shingle_sets
 from tidewater.llm.workspace import Workspace
 
 WIDESPREAD = 500_000  # at most so many shingles are ranked by their frequency
+LEAST_WIDESPREAD = 8  # documents that hold a ranked shingle
+PIVOTS = 8, 64  # sets of a list that others are compared with, at first and then across components
 BROADCAST_IDS = 2_000_000
 _CHUNK = 4_000_000  # shingles counted, or pairs gathered, at once
 
@@ -35,6 +38,7 @@ KEYS = "id long, set_key long, n_shingles long"
 SETS = "id long, set_key long, n_shingles long, shingles binary, sketch binary"
 ENTRIES = "token long, n long, set_key long, id long, place long"
 PAIRS = "a long, b long"
+SLOTS = "part long, slots binary, counts binary"
 
 
 def similar_documents(
@@ -49,23 +53,23 @@ def similar_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     read = partial(_read_sets, size=words)
     keys = work.save(texts.mapInArrow(lambda rows: (x.select(["id", "set_key", "n_shingles"]) for x in read(rows)), KEYS), "keys")
-    last = _widespread(texts.mapInArrow(lambda rows: _repeated(read(rows)), "token long, n long"), keys)
+    last = _widespread(texts, read, keys, work)
     entries = texts.mapInArrow(lambda rows: _index_entries(read(rows), percent, last), ENTRIES)
     lists = work.save(_by_token(entries).mapInArrow(_shared_lists, ENTRIES), "lists")
 
     def sets(ids: DataFrame) -> DataFrame:
         return texts.join(ids, "id").mapInArrow(lambda rows: _sketched(read(rows)), SETS)
 
-    near = _by_token(lists).mapInArrow(partial(_list_pairs, percent=percent, across=False), PAIRS)
-    links = _linked(near, sets, percent, work, "pivots")
-    roots = connected_components(links, work, "pivot-components")
-    marked = lists.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rest = _by_token(marked).mapInArrow(partial(_list_pairs, percent=percent, across=True), PAIRS)
-    links = roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(_linked(rest, sets, percent, work, "others"))
-    roots = connected_components(links, work, "components")
+    marked, links = lists.withColumn("root", F.col("id")), None
+    for name, pivots in (("pivots", PIVOTS[0]), ("more-pivots", PIVOTS[1]), ("others", None)):
+        pairs = _by_token(marked).mapInArrow(partial(_list_pairs, percent=percent, pivots=pivots), PAIRS)
+        found = _linked(pairs, sets, percent, work, name)
+        roots = connected_components(links.union(found) if links else found, work, f"{name}-components")
+        links = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
+        marked = lists.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
     out = work.save(_labelled(keys, roots).withColumnRenamed("id", id_col), "result")
-    work.remove("keys", "lists", "pivots", "others")
+    work.remove("keys", "counts", "lists", "pivots", "more-pivots", "others")
     return out
 
 
@@ -134,30 +138,44 @@ def _arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
 # ---- the order of shingles
 
 
-def _widespread(repeated: DataFrame, keys: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles found in the largest share of all documents, and how often.
+def _widespread(
+    texts: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], keys: DataFrame, work: Workspace
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The shingles that most documents hold, as slots, with their counts and the bits below a slot.
 
-    A shingle counts if it is found ``total / WIDESPREAD`` times, which no more than WIDESPREAD
-    shingles can be. Each task reports those that repeat among its own documents. Any order of
-    shingles gives the same links, so counts that miss a few only make some lists longer.
+    A slot is the upper part of a shingle; there are at least twice as many slots as shingles, so
+    few share one. Slots are ranked from the count on at which no more than WIDESPREAD remain.
     """
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
-    counts = repeated.groupBy("token").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= max(8, -(-total // WIDESPREAD))).toArrow()
-    tokens, counts = found["token"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(tokens)
-    return tokens[order], counts[order]
-
-
-def _repeated(batches: Iterator[pa.RecordBatch], least: int = 4) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+    bits = max(28, total.bit_length() + 1)
+    parts = 1 << (total // _CHUNK).bit_length()
+    slots = texts.mapInArrow(lambda rows: _slot_counts(read(rows), bits, parts), SLOTS)
+    counts = work.save(slots.groupBy("part").applyInArrow(_frequent_slots, "slot long, n long"), "counts")
+    level = F.floor(F.log(1.1, "n"))
+    least, held = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):  # a few hundred levels
+        held += row["count"]
+        if held > WIDESPREAD:
+            break
+        least = row.level
+    found = counts.where(level >= least if least is not None else F.lit(False)).toArrow()
+    slot, n = found["slot"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(slot)
+    return slot[order].astype(np.uint64), n[order], 64 - bits
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch], bits: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Slots found in a chunk of documents, by range, as gaps; their bytes are grouped to compress well."""
+    held: list[np.ndarray] = []
+    size = 0
 
     def counted() -> pa.RecordBatch:
-        tokens = np.sort(np.concatenate(held))
-        first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
-        counts = np.diff(np.append(first, len(tokens)))
-        many = counts >= least
-        return pa.RecordBatch.from_arrays([pa.array(tokens[first][many].view(np.int64)), pa.array(counts[many])], ["token", "n"])
+        slots = np.sort(np.concatenate(held) >> np.uint64(64 - bits))
+        first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1]))
+        counts, slots = np.diff(np.append(first, len(slots))), slots[first]
+        cuts = np.searchsorted(slots, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << bits) // parts))
+        rows = [(i, _packed(np.diff(x, prepend=np.uint64(0))), _packed(n)) for i, (x, n) in enumerate(zip(np.split(slots, cuts), np.split(counts, cuts))) if len(x)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["part", "slots", "counts"])
 
     for batch in batches:
         for got in _arrays(batch):
@@ -170,15 +188,35 @@ def _repeated(batches: Iterator[pa.RecordBatch], least: int = 4) -> Iterator[pa.
         yield counted()
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _frequent_slots(rows: pa.Table) -> pa.Table:
+    slots = np.concatenate([np.cumsum(_unpacked(x)) for x in rows["slots"].to_pylist()])
+    counts = np.concatenate([_unpacked(x) for x in rows["counts"].to_pylist()]).astype(np.int64)
+    order = np.argsort(slots, kind="stable")
+    slots, counts = slots[order], counts[order]
+    first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1]))
+    sums = np.add.reduceat(counts, first)
+    many = sums >= LEAST_WIDESPREAD
+    return pa.table({"slot": slots[first][many].astype(np.int64), "n": sums[many]})
+
+
 def _index_entries(
-    batches: Iterator[pa.RecordBatch], percent: int, last: tuple[np.ndarray, np.ndarray]
+    batches: Iterator[pa.RecordBatch], percent: int, last: tuple[np.ndarray, np.ndarray, int]
 ) -> Iterator[pa.RecordBatch]:
     """The first shingles of each set in the common order: as many as a similar set can't avoid."""
-    tokens, counts = last
+    ranked, counts, below = last
 
     def rank(shingles: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(tokens, shingles), len(tokens) - 1)
-        return np.where(tokens[at] == shingles, counts[at], 0)
+        slots = shingles >> np.uint64(below)
+        at = np.minimum(np.searchsorted(ranked, slots), len(ranked) - 1)
+        return np.where(ranked[at] == slots, counts[at], 0)
 
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
@@ -188,7 +226,7 @@ def _index_entries(
             firsts = []
             for got, n in zip(_arrays(part), used.tolist()):
                 head = got[:n]
-                if len(tokens) and n and rank(head).any():
+                if len(ranked) and n and rank(head).any():
                     head = got[np.lexsort((got, rank(got)))[:n]]
                 firsts.append(head)
             rows = np.repeat(np.arange(part.num_rows), used)
@@ -235,11 +273,11 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(column[keep]) for column in x.values()], list(x))
 
 
-def _list_pairs(batches: Iterator[pa.RecordBatch], percent: int, across: bool) -> Iterator[pa.RecordBatch]:
-    """Distinct pairs that may be similar: with the pivots of each list, or ``across`` components."""
+def _list_pairs(batches: Iterator[pa.RecordBatch], percent: int, pivots: int | None) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs that may be similar: across components, with some pivots of each list or among all."""
     for x in _whole_lists(batches):
         held: list[np.ndarray] = []
-        for i, j in (_across_pairs if across else _pivot_pairs)(x, percent):
+        for i, j in _pivot_pairs(x, pivots) if pivots else _across_pairs(x, percent):
             i, j = _possible(x, i, j, percent)
             held.append(np.stack([np.minimum(x["id"][i], x["id"][j]), np.maximum(x["id"][i], x["id"][j])], 1))
             if sum(map(len, held)) > _CHUNK:
@@ -263,14 +301,21 @@ def _possible(x: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray, percent: i
     return i[keep], j[keep]
 
 
-def _pivot_pairs(x: dict[str, np.ndarray], _percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pivot_pairs(x: dict[str, np.ndarray], pivots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     first = np.flatnonzero(np.append(True, x["token"][1:] != x["token"][:-1]))
     size = np.diff(np.append(first, len(x["token"])))
-    here = np.arange(len(x["token"]))
-    for pivot in (first, first + size // 2):
-        pivot = np.repeat(pivot, size)
-        other = here != pivot
-        yield here[other], pivot[other]
+    keys, used, root = x["set_key"] * (2 * pivots + 1), np.iinfo(np.int64).max, x["root"]  # other pivots for another number
+    for earlier in range(pivots):
+        go_on = size > earlier + 1  # more than one set is left
+        here = np.flatnonzero(np.repeat(go_on, size))
+        if not len(here):
+            break
+        least = np.repeat(np.minimum.reduceat(keys, first), size)
+        pivot = here[keys[here] == least[here]]
+        keys[pivot] = used
+        pivot = np.repeat(pivot, size[go_on])
+        left = (keys[here] != used) & (root[here] != root[pivot])
+        yield here[left], pivot[left]
 
 
 def _across_pairs(x: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
