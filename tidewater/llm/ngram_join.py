@@ -32,7 +32,8 @@ WIDESPREAD = 500_000  # at most so many shingles are ranked by their frequency
 LEAST_WIDESPREAD = 8  # documents that hold a ranked shingle
 PIVOTS = 8, 64  # sets of a list that others are compared with, at first and then across components
 BROADCAST_IDS = 2_000_000
-_CHUNK = 4_000_000  # shingles counted, or pairs gathered, at once
+_CHUNK = 4_000_000  # pairs gathered at once
+_COUNTED = 1_000_000  # shingles counted at once
 
 KEYS = "id long, set_key long, n_shingles long"
 SETS = "id long, set_key long, n_shingles long, shingles binary, sketch binary"
@@ -148,7 +149,7 @@ def _widespread(
     """
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
     bits = max(28, total.bit_length() + 1)
-    parts = 1 << (total // _CHUNK).bit_length()
+    parts = 1 << (total // _COUNTED).bit_length()
     slots = texts.mapInArrow(lambda rows: _slot_counts(read(rows), bits, parts), SLOTS)
     counts = work.save(slots.groupBy("part").applyInArrow(_frequent_slots, "slot long, n long"), "counts")
     level = F.floor(F.log(1.1, "n"))
@@ -181,7 +182,7 @@ def _slot_counts(batches: Iterator[pa.RecordBatch], bits: int, parts: int) -> It
         for got in _arrays(batch):
             held.append(got)
             size += len(got)
-            if size >= _CHUNK:
+            if size >= _COUNTED:
                 yield counted()
                 held, size = [], 0
     if size:
