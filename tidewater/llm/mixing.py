@@ -1,14 +1,17 @@
 """Mix sources to target weights by fitting each source's budget as a subset sum.
 
 Each source takes all of its documents as often as its target allows. The rest of the target is
-filled by document length: an even share of every length, then lengths chosen by a bounded
-knapsack so that the sizes add up to what is left. Seeded order decides which documents of a
-length are taken. Only counts by source and length meet in one task.
+filled by document length: an even share of every range of lengths, from a seeded start. This misses the
+target by less than one document, and a few documents are exchanged to meet it, if need be by a
+bounded knapsack.
+Seeded order decides which documents of a length are taken. Only counts by source and length meet
+in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.shingles import word_counts
 from tidewater.llm.workspace import Workspace
 
-EXACT_WORDS = 100_000  # words of a budget left to the knapsack
+EXCHANGED_WORDS = 50_000  # words of the documents that the knapsack chooses from, besides what it has to correct
+STARTS = 30  # seeded starts of the even share before the knapsack is needed
 BUCKETS = 1024  # parts of each length, so that copies of one text are ranked apart
 KEY = ["key", "size"]
 
@@ -52,7 +56,7 @@ def mix_sources(
     targets = work.save(source_targets(sized.groupBy("key").agg(F.sum("size").alias("source_size")), weights, share, most_copies), "targets")
     buckets = sized.where("size > 0").groupBy(*KEY, "bucket").agg(F.count("*").alias("n"))
     lengths = buckets.groupBy(*KEY).agg(F.sum("n").alias("n")).join(targets, "key")
-    wanted = work.save(lengths.groupBy("key").applyInArrow(_fitted, "key string, size long, extra long"), "wanted")
+    wanted = work.save(lengths.groupBy("key").applyInArrow(lambda rows: _fitted(rows, seed), "key string, size long, extra long"), "wanted")
 
     upto = Window.partitionBy(*KEY).orderBy("bucket")
     before = buckets.withColumn("before", F.sum("n").over(upto) - F.col("n")).join(wanted, KEY).where("extra > before")
@@ -94,21 +98,55 @@ def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(word_counts(batch.column(2)))], ["id", "source", "size"])
 
 
-def _fitted(rows: pa.Table) -> pa.Table:
+def _fitted(rows: pa.Table, seed: int) -> pa.Table:
     """How many documents of each length a source takes once more, beyond its whole copies."""
     order = np.argsort(rows["size"].to_numpy())
     sizes, counts = rows["size"].to_numpy()[order], rows["n"].to_numpy()[order]
-    total = rows["source_size"][0].as_py()
+    key, total = rows["key"][0].as_py(), rows["source_size"][0].as_py()
     budget = round(rows["target"][0].as_py() - total * rows["whole"][0].as_py())
-    extra = np.floor(counts * (max(0, budget - EXACT_WORDS) / total)).astype(np.int64)
-    budget -= int((extra * sizes).sum())
-    for i in reversed(range(len(sizes))):  # down to what the knapsack fits exactly
-        more = min(int(counts[i] - extra[i]), max(0, budget - EXACT_WORDS) // int(sizes[i]))
-        extra[i] += more
-        budget -= more * int(sizes[i])
-    for i, n in subset_sum(sizes.tolist(), (counts - extra).tolist(), budget).items():
-        extra[i] += n
-    return pa.table({"key": pa.array([rows["key"][0].as_py()] * len(sizes), pa.string()), "size": sizes, "extra": extra})
+    extra = even_share(sizes, counts, budget, np.random.default_rng([seed % 2**64, crc32(key.encode())]))
+    return pa.table({"key": pa.array([key] * len(sizes), pa.string()), "size": sizes, "extra": extra})
+
+
+def even_share(sizes: np.ndarray, counts: np.ndarray, budget: int, draw: np.random.Generator) -> np.ndarray:
+    """How many of each size to take for a sum of ``budget``, the same share of every range of the rising ``sizes``."""
+    for _ in range(STARTS):
+        upto = np.floor(np.cumsum(counts) * (budget / int((sizes * counts).sum())) + draw.random()).astype(np.int64)
+        taken = np.minimum(np.diff(upto, prepend=0), counts)
+        missing = _exchange(sizes, counts, taken, budget - int((taken * sizes).sum()), draw)
+        if not missing:
+            return taken
+    mixed = draw.permutation(len(sizes))
+    most = EXCHANGED_WORDS + abs(missing)
+
+    def some(n: np.ndarray) -> np.ndarray:
+        """Up to ``n`` of each size in mixed order, until they have ``most`` words."""
+        n = np.minimum(n[mixed], most // sizes[mixed] + 1)
+        words = n * sizes[mixed]
+        return np.where(np.cumsum(words) - words < most, n, 0)
+
+    ours, others = some(taken), some(counts - taken)
+    chosen = subset_sum([*sizes[mixed].tolist()] * 2, [*ours.tolist(), *others.tolist()], int((ours * sizes[mixed]).sum()) + missing)
+    taken[mixed] -= ours
+    for i, n in chosen.items():
+        taken[mixed[i % len(sizes)]] += n
+    return taken
+
+
+def _exchange(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, missing: int, draw: np.random.Generator) -> int:
+    """Exchange single documents in ``taken`` as long as that brings it closer; the words still missing."""
+    while missing:
+        ours, others = np.append(0, sizes[taken > 0]), np.append(0, sizes[taken < counts])  # 0 stands for no document
+        at = np.searchsorted(others, ours + missing)
+        near = np.stack([others[np.maximum(at - 1, 0)], others[np.minimum(at, len(others) - 1)]])
+        off = np.abs(ours + missing - near)
+        if off.min() >= abs(missing):
+            break
+        side, i = draw.choice(np.argwhere(off == off.min()))
+        taken[sizes == ours[i]] -= 1
+        taken[sizes == near[side, i]] += 1
+        missing += int(ours[i] - near[side, i])
+    return missing
 
 
 def subset_sum(sizes: list[int], counts: list[int], budget: int) -> dict[int, int]:
