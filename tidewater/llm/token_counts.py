@@ -32,16 +32,21 @@ def count_section_tokens(
     null section. Null and empty texts have one row with no tokens. ``ranks_path`` is a file of
     token ranks, by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as file:
-        ranks = file.read()
+    ranks = read_ranks(ranks_path)
     spans = F.transform(spans_col, lambda x: F.array(x["start"], x["end"])) if spans_col else F.lit(None)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), spans.cast("array<array<long>>").alias("spans"))
     return rows.mapInArrow(partial(_counted, ranks=ranks, id_col=id_col), f"`{id_col}` long, section int, start long, end long, n_tokens long")
 
 
+def read_ranks(path: str | None = None) -> bytes:
+    """The file of token ranks at ``path``, by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 @lru_cache(1)
-def _encoding(ranks: bytes) -> tuple[Encoding, np.ndarray]:
+def load_encoding(ranks: bytes) -> tuple[Encoding, np.ndarray]:
+    """The encoding with these ranks, and the bytes of each token."""
     merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     sizes = np.zeros(max(merges.values()) + 1, np.int64)
     sizes[list(merges.values())] = [len(token) for token in merges]
@@ -69,7 +74,7 @@ def section_counts(text: str, spans: list[list[int]] | None, encoding: Encoding,
 
 
 def _counted(batches: Iterator[pa.RecordBatch], ranks: bytes, id_col: str) -> Iterator[pa.RecordBatch]:
-    encoding, sizes = _encoding(ranks)
+    encoding, sizes = load_encoding(ranks)
     names = [id_col, "section", "start", "end", "n_tokens"]
 
     def table(found: list[tuple]) -> pa.RecordBatch:
