@@ -23,10 +23,15 @@ STOP_WORDS = (
     "le les des et un une du pour que qui "
     "la de el en y los se las del por con"
 ).split()
+LISTED = r"(?i)^(en|de|fr|es|eng|deu|ger|fra|fre|spa)([-_].*)?$"  # tags of these languages
+FAMILIAR = r"[\P{L}A-Za-zªºßẞŒœŸÿÀÂÄÆÇÈÉÊËÎÏÔÖÙÛÜÁÍÓÚÑàâäæçèéêëîïôöùûüáíóúñ]++"  # all but the letters that they don't use
 
 
 class Rule(NamedTuple):
-    """A document passes if its ``measure`` lies from ``least`` to ``most``."""
+    """A document passes if its ``measure`` lies from ``least`` to ``most``.
+
+    ``stop_word_share`` only judges texts in the languages of STOP_WORDS.
+    """
 
     measure: str
     least: float
@@ -73,8 +78,12 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT, _let(_let(hashes, windows), repeated)).otherwise(0)
 
 
-def measure(text: Column) -> Column:
-    """A struct of the counts and ratios that rules can name."""
+def measure(text: Column, lang: Column | None = None) -> Column:
+    """A struct of the counts that the rules rest on.
+
+    ``listed`` tells whether STOP_WORDS has the text's language: not if ``lang`` names another one,
+    or if over 1% of its characters are letters that the listed languages don't use.
+    """
     text = F.coalesce(text.cast("string"), F.lit(""))
 
     def counts(words: Column, marks: Column) -> Column:
@@ -89,8 +98,10 @@ def measure(text: Column) -> Column:
             F.size(lines).alias("n_lines"),
             F.size(F.filter(words, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
             (F.length(marks) - symbols).alias("n_exclamations"),
+            (named & (100 * F.length(F.regexp_replace(text, FAMILIAR, "")) <= F.length(F.array_join(words, "")))).alias("listed"),
         )
 
+    named = F.lit(True) if lang is None else F.coalesce(F.rlike(F.trim(lang), F.lit(LISTED)) | (F.trim(lang) == ""), F.lit(True))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     marks = F.regexp_replace(text, f"[^{SYMBOLS}!]++", "")
     return _let(words, lambda w: _let(marks, lambda m: counts(w, m)))
@@ -112,23 +123,31 @@ def verdict(m: Column, rules: tuple[Rule, ...] = RULES, least_words: int = 20, m
     """Whether the measures ``m`` fail the base rules, and whether they pass those and ``rules``."""
     failed = (m["n_words"] < least_words) | (100 * m["n_repeat_words"] > most_repeat_percent * m["n_words"])
     ratios = _ratios(m)
-    passed = reduce(lambda a, b: a & b, (ratios[r.measure].between(r.least, r.most) for r in rules), F.lit(True))
+    passes = (ratios[r.measure].between(r.least, r.most) | (F.lit(r.measure == "stop_word_share") & ~m["listed"]) for r in rules)
+    passed = reduce(lambda a, b: a & b, passes, F.lit(True))
     return failed, ~failed & passed
 
 
-def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def _lang(docs: DataFrame, lang_col: str) -> Column | None:
+    return F.col(lang_col).cast("string") if lang_col in docs.columns else None
+
+
+def judge_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES, lang_col: str = "lang"
+) -> DataFrame:
     """The counts of each row of ``docs``, ``base_failed`` and ``kept``.
 
-    Null, empty and blank texts have no words and fail. Repeated rows are judged alike.
+    Null, empty and blank texts have no words and fail. Repeated rows are judged alike. ``lang_col``
+    has language tags; without that column, or where it is null, the letters of the text decide.
     """
     m = F.col("m")
     failed, kept = verdict(m, rules)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return docs.select(F.col(id_col), measure(F.col(text_col)).alias("m")).select(
+    return docs.select(F.col(id_col), measure(F.col(text_col), _lang(docs, lang_col)).alias("m")).select(
         id_col, *(m[c].alias(c) for c in counts), failed.alias("base_failed"), kept.alias("kept")
     )
 
 
-def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES, lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that pass, with their columns."""
-    return docs.where(_let(measure(F.col(text_col)), lambda m: verdict(m, rules)[1]))
+    return docs.where(_let(measure(F.col(text_col), _lang(docs, lang_col)), lambda m: verdict(m, rules)[1]))
