@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.benchmark_overlap import find_test_passages
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.ngram_join import similar_documents
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.phrases import mine_phrases
 from tidewater.llm.quality_rules import judge_documents
+from tidewater.llm.ranked_search import search_documents
 from tidewater.llm.secret_scan import report_secrets
 from tidewater.llm.token_counts import count_section_tokens
 from tidewater.llm.toxicity import toxic_documents
@@ -65,3 +68,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of the documents, by models trained on the labelled ones."""
     labels = _table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     return toxic_documents(_table(spark, folder, "documents"), labels)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in windows shared with benchmark items, and a digest of those items."""
+    found = find_test_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), Workspace(spark, "benchmark-overlap"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    items = F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), *items, (n_hit > 0).alias("contaminated"), "longest")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return mine_phrases(_table(spark, folder, "documents"), Workspace(spark, "phrases"))
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), Workspace(spark, "ranked-search"))

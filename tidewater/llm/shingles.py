@@ -17,10 +17,10 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
 
 
-def _byte_codes() -> np.ndarray:
-    """A random odd number for each byte; 0 for white space, and for A-Z those of a-z."""
+def plain_codes(apart: bytes) -> np.ndarray:
+    """A random odd number for each byte; 0 for those that part words, and for A-Z those of a-z."""
     codes = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    codes[[9, 10, 11, 12, 13, 32]] = 0
+    codes[[*apart]] = 0
     codes[65:91] = codes[97:123]
     return codes
 
@@ -35,8 +35,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return out
 
 
-_CODES = _byte_codes()
+_CODES = plain_codes(b" \t\n\v\f\r")
 LETTERS = np.where([64 < i < 91 or 96 < i < 123 or i > 127 for i in range(256)], _CODES, np.uint64(0))  # all else parts words
+LETTERS_DIGITS = np.where([47 < i < 58 for i in range(256)], _CODES, LETTERS)
 _UP = _powers(_BASE, SEGMENT)
 _DOWN = _powers(pow(_BASE, -1, 2**64), SEGMENT)
 
@@ -100,11 +101,10 @@ def _sets(words: np.ndarray, counts: np.ndarray, size: int) -> Iterator[np.ndarr
         at += count
 
 
-def shingle_sets(texts: pa.Array, size: int, table: np.ndarray = _CODES) -> Iterator[np.ndarray]:
-    """For each text, its distinct shingles of ``size`` words as a sorted array of hashes.
+def coded_words(texts: pa.Array, table: np.ndarray = _CODES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of adjacent texts, the hashes of all their words and the number of words in each text.
 
-    A text with fewer words has one shingle, all of its words; null and blank texts have none.
-    ``table`` codes the bytes; those with 0 part words.
+    ``table`` codes the bytes; those with 0 part words. Null texts have no words.
     """
     with np.errstate(over="ignore"):
         texts = texts.cast(pa.large_string())
@@ -124,10 +124,20 @@ def shingle_sets(texts: pa.Array, size: int, table: np.ndarray = _CODES) -> Iter
                 starts = bounds[at : end + 1] - bounds[at]
                 words, where = _hash_words(own, starts[:-1], table)
                 counts = np.diff(np.searchsorted(where, starts))
-            yield from _sets(words, counts, size)
+            yield words, counts
             at = end
 
 
+def shingle_sets(texts: pa.Array, size: int, table: np.ndarray = _CODES) -> Iterator[np.ndarray]:
+    """For each text, its distinct shingles of ``size`` words as a sorted array of hashes.
+
+    A text with fewer words has one shingle, all of its words; null and blank texts have none.
+    """
+    for words, counts in coded_words(texts, table):
+        with np.errstate(over="ignore"):
+            yield from _sets(words, counts, size)
+
+
 def word_counts(texts: pa.Array) -> np.ndarray:
     """The number of words of each text; 0 for null."""
     texts = texts.cast(pa.large_string()).fill_null("")

@@ -22,9 +22,12 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as a new table and return it as read back; an empty one keeps its columns."""
-        df.write.mode("errorifexists").parquet(self.path(name))
+    def save(self, df: DataFrame, name: str, *folders: str) -> DataFrame:
+        """Write ``df`` as a new table and return it as read back; an empty one keeps its columns.
+
+        The table has a folder for each value of the columns ``folders``.
+        """
+        df.write.mode("errorifexists").partitionBy(*folders).parquet(self.path(name))
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
