@@ -13,6 +13,7 @@ Words and phrases are compared by 62-bit hashes that include the language.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
@@ -52,7 +53,7 @@ def mine_phrases(docs: DataFrame, work: Workspace, text_col: str = "text", lang_
     shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(SHARDS)).cast("int")
     shards = work.save(docs.select(lang.alias("lang"), pieces.alias("text"), shard.alias("shard")).where("text is not null"), "shards", "shard")
     counts = _count_phrases(shards, work, least).withColumnRenamed("n", "a")
-    table = shards.sparkSession.sparkContext.broadcast(_bit_table(counts.where("key & 3 > 0")))
+    table = shards.sparkSession.sparkContext.broadcast(_packed(_bit_table(counts.where("key & 3 > 0"))))
     schema = f"key long, lang string, phrase string, cuts {_PARTS}, inside array<long>"
     named = shards.select("lang", "text").mapInArrow(_describe(table), schema).groupBy("key").agg(F.first(F.struct("lang", "phrase", "cuts", "inside")).alias("x"))
     phrases = work.save(named.join(counts, "key").select("key", "a", "x.*"), "phrases")
@@ -70,20 +71,22 @@ def mine_phrases(docs: DataFrame, work: Workspace, text_col: str = "text", lang_
 
 def _count_phrases(shards: DataFrame, work: Workspace, least: int) -> DataFrame:
     """``key`` and ``n`` of all phrases, words included, that occur ``least`` times or more."""
-    tables, counts, step = [np.zeros(BITS // 8, np.uint8)] * (SHARDS + 1), None, 0
-    share = shards.sparkSession.sparkContext.broadcast
+    share, counts, step = shards.sparkSession.sparkContext.broadcast, None, 0
+    tables = [share(_packed(np.zeros(BITS // 8, np.uint8))) for _ in range(SHARDS + 1)]  # the latest last
     while step < SHARDS * LONGEST:
-        now, before = share(tables[-1]), share(tables[-1 - SHARDS])
-        new = shards.where(F.col("shard") == step % SHARDS).select("lang", "text").mapInArrow(_count(now, before, step < SHARDS), "key long, n long")
+        new = shards.where(F.col("shard") == step % SHARDS).select("lang", "text").mapInArrow(_count(tables[-1], tables[0], step < SHARDS), "key long, n long")
         step += 1
         counts = (new if counts is None else counts.union(new)).groupBy("key").agg(F.sum("n").alias("n"))
         if step % SHARDS == 0:  # phrases of up to so many words have been counted in all shards
             counts = counts.where((F.col("n") >= least) | (F.col("key").bitwiseAND(F.lit(3)) >= step // SHARDS))
         counts = work.save(counts, f"counts-{step}")
         work.remove(f"counts-{step - 1}")
-        tables = [*tables[1:], _bit_table(counts.where(F.col("n") >= least))]
-        if step > SHARDS and all((t == tables[-1]).all() for t in tables):  # nothing new for a full cycle
+        tables[0].destroy()
+        tables = [*tables[1:], share(_packed(_bit_table(counts.where(F.col("n") >= least))))]
+        if step > SHARDS and all(t.value == tables[-1].value for t in tables):  # nothing new for a full cycle
             break
+    for table in tables:
+        table.destroy()
     return counts.where(F.col("n") >= least)
 
 
@@ -97,6 +100,14 @@ def _bit_table(phrases: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
+def _packed(table: np.ndarray) -> bytes:
+    return zlib.compress(table.tobytes(), 1)
+
+
+def _unpacked(table: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table.value), np.uint8)
+
+
 def _set_bits(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = keys >> np.uint64(2) & np.uint64(BITS - 1)
     return table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
@@ -142,13 +153,14 @@ def _count(now: Broadcast, before: Broadcast, first: bool) -> Callable[[Iterator
     """Count the phrases whose parts' bits are set ``now`` and weren't ``before``; words on the ``first`` visit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest, earlier = _unpacked(now), _unpacked(before)
         for words, _, _ in _chunks(batches):
             whole, keys = _longer(words, words, 1)
             if first:
                 yield _totals(keys[whole])
             for length in range(2, LONGEST + 1):
-                active = _set_bits(now.value, keys)
-                known = active & _set_bits(before.value, keys)
+                active = _set_bits(latest, keys)
+                known = active & _set_bits(earlier, keys)
                 active[:-1] &= active[1:]
                 known[:-1] &= known[1:]
                 whole, keys = _longer(keys, words, length)
@@ -167,7 +179,7 @@ def _describe(table: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     """The text of each phrase whose bit is set, once a task, with the keys of its parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
+        bits, seen = _unpacked(table), np.zeros(0, np.uint64)
         for words, sizes, rows in _chunks(batches):
             keys = [_longer(words, words, 1)[1]]
             for length in range(2, LONGEST + 1):
@@ -177,7 +189,7 @@ def _describe(table: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             out: list[tuple] = []
             for length in range(2, LONGEST + 1):
                 own = keys[length - 1]
-                at = np.flatnonzero(_set_bits(table.value, own) & (own > 0))
+                at = np.flatnonzero(_set_bits(bits, own) & (own > 0))
                 found, one = np.unique(own[at], return_index=True)
                 new = ~np.isin(found, seen, assume_unique=True)
                 seen = np.union1d(seen, found[new])
