@@ -33,7 +33,7 @@ LEAST = 30  # occurrences of a phrase
 ABSORBED = 80  # percent of a phrase's occurrences within a longer one that make it redundant
 MOST = 2000  # phrases of a language
 BITS = 1 << 26
-CHUNK = 3_000_000  # words counted at once
+CHUNK = 2_000_000  # words counted at once
 _BREAK = "\n"  # stands between pieces
 _PARTS = "array<struct<cut:int,l:long,r:long>>"
 
@@ -82,7 +82,8 @@ def _count_phrases(shards: DataFrame, work: Workspace, least: int) -> DataFrame:
         counts = work.save(counts, f"counts-{step}")
         work.remove(f"counts-{step - 1}")
         tables[0].destroy()
-        tables = [*tables[1:], share(_packed(_bit_table(counts.where(F.col("n") >= least))))]
+        parts = counts.where((F.col("n") >= least) & (F.col("key").bitwiseAND(F.lit(3)) < LONGEST - 1))
+        tables = [*tables[1:], share(_packed(_bit_table(parts)))]
         if step > SHARDS and all(t.value == tables[-1].value for t in tables):  # nothing new for a full cycle
             break
     for table in tables:
@@ -117,8 +118,8 @@ _CODES = plain_codes(b" ")
 _BREAK_CODE = next(coded_words(pa.array([_BREAK]), _CODES))[0][0]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]]:
-    """Word keys of about CHUNK words, with a 0 after each piece and text, the number of entries of each text, and the rows."""
+def _chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK) -> Iterator[tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]]:
+    """Word keys of about ``most`` words, with a 0 after each piece and text, the number of entries of each text, and the rows."""
     seeds: dict[str, int] = {}
     words, sizes, rows, size = [], [], [], 0
     for batch in batches:
@@ -130,7 +131,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             sizes.append(counts + 1)
             at, size = at + len(counts), size + len(own)
         rows.append(batch)
-        if size >= CHUNK:
+        if size >= most:
             yield np.concatenate(words), np.concatenate(sizes), rows
             words, sizes, rows, size = [], [], [], 0
     if words:
@@ -160,7 +161,7 @@ def _count(now: Broadcast, before: Broadcast, first: bool) -> Callable[[Iterator
                 yield _totals(keys[whole])
             for length in range(2, LONGEST + 1):
                 active = _set_bits(latest, keys)
-                known = active & _set_bits(earlier, keys)
+                known = np.zeros(len(keys), bool) if first else active & _set_bits(earlier, keys)  # nothing was set before the first visits
                 active[:-1] &= active[1:]
                 known[:-1] &= known[1:]
                 whole, keys = _longer(keys, words, length)
@@ -180,7 +181,7 @@ def _describe(table: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, seen = _unpacked(table), np.zeros(0, np.uint64)
-        for words, sizes, rows in _chunks(batches):
+        for words, sizes, rows in _chunks(batches, CHUNK // 2):
             keys = [_longer(words, words, 1)[1]]
             for length in range(2, LONGEST + 1):
                 keys.append(_longer(keys[-1], words, length)[1])
