@@ -33,6 +33,7 @@ LEAST = 30  # occurrences of a phrase
 ABSORBED = 80  # percent of a phrase's occurrences within a longer one that make it redundant
 MOST = 2000  # phrases of a language
 BITS = 1 << 26
+BROADCAST_PHRASES = 2_000_000
 CHUNK = 2_000_000  # words counted at once
 _BREAK = "\n"  # stands between pieces
 _PARTS = "array<struct<cut:int,l:long,r:long>>"
@@ -50,13 +51,15 @@ def mine_phrases(docs: DataFrame, work: Workspace, text_col: str = "text", lang_
     """
     pieces = F.regexp_replace(F.regexp_replace(F.col(text_col).cast("string"), "[.,;:!?\\x0A-\\x0D]+", f" {_BREAK} "), "\t", " ")
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
-    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(SHARDS)).cast("int")
-    shards = work.save(docs.select(lang.alias("lang"), pieces.alias("text"), shard.alias("shard")).where("text is not null"), "shards", "shard")
+    numbered = docs.select(lang.alias("lang"), pieces.alias("text"), F.monotonically_increasing_id().alias("row")).where("text is not null")
+    shards = work.save(numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(SHARDS)).cast("int")), "shards", "shard")
     counts = _count_phrases(shards, work, least).withColumnRenamed("n", "a")
-    table = shards.sparkSession.sparkContext.broadcast(_packed(_bit_table(counts.where("key & 3 > 0"))))
+    held = counts.where("key & 3 > 0")
+    few = held.count() <= BROADCAST_PHRASES
+    held = held.groupBy("row").agg(F.collect_list("key").alias("keys"))
     schema = f"key long, lang string, phrase string, cuts {_PARTS}, inside array<long>"
-    named = shards.select("lang", "text").mapInArrow(_describe(table), schema).groupBy("key").agg(F.first(F.struct("lang", "phrase", "cuts", "inside")).alias("x"))
-    phrases = work.save(named.join(counts, "key").select("key", "a", "x.*"), "phrases")
+    named = shards.join(F.broadcast(held) if few else held, "row").select("lang", "text", "keys").mapInArrow(_describe, schema)
+    phrases = work.save(named.join(counts, "key").drop("row"), "phrases")
 
     parts = phrases.select("key", "a", F.explode("cuts").alias("c")).select("key", "a", "c.*")
     parts = parts.join(counts.select(F.col("key").alias("l"), F.col("a").alias("nl")), "l").join(counts.select(F.col("key").alias("r"), F.col("a").alias("nr")), "r")
@@ -70,13 +73,13 @@ def mine_phrases(docs: DataFrame, work: Workspace, text_col: str = "text", lang_
 
 
 def _count_phrases(shards: DataFrame, work: Workspace, least: int) -> DataFrame:
-    """``key`` and ``n`` of all phrases, words included, that occur ``least`` times or more."""
+    """``key``, ``n`` and a ``row`` that holds it for all phrases, words included, that occur ``least`` times or more."""
     share, counts, step = shards.sparkSession.sparkContext.broadcast, None, 0
     tables = [share(_packed(np.zeros(BITS // 8, np.uint8))) for _ in range(SHARDS + 1)]  # the latest last
     while step < SHARDS * LONGEST:
-        new = shards.where(F.col("shard") == step % SHARDS).select("lang", "text").mapInArrow(_count(tables[-1], tables[0], step < SHARDS), "key long, n long")
+        new = shards.where(F.col("shard") == step % SHARDS).select("lang", "text", "row").mapInArrow(_count(tables[-1], tables[0], step < SHARDS), "key long, n long, row long")
         step += 1
-        counts = (new if counts is None else counts.union(new)).groupBy("key").agg(F.sum("n").alias("n"))
+        counts = (new if counts is None else counts.union(new)).groupBy("key").agg(F.sum("n").alias("n"), F.min("row").alias("row"))
         if step % SHARDS == 0:  # phrases of up to so many words have been counted in all shards
             counts = counts.where((F.col("n") >= least) | (F.col("key").bitwiseAND(F.lit(3)) >= step // SHARDS))
         counts = work.save(counts, f"counts-{step}")
@@ -155,59 +158,56 @@ def _count(now: Broadcast, before: Broadcast, first: bool) -> Callable[[Iterator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latest, earlier = _unpacked(now), _unpacked(before)
-        for words, _, _ in _chunks(batches):
+        for words, sizes, texts in _chunks(batches):
+            rows = np.repeat(np.concatenate([x.column(2).to_numpy() for x in texts]), sizes)
             whole, keys = _longer(words, words, 1)
             if first:
-                yield _totals(keys[whole])
+                yield _totals(keys[whole], rows[whole])
             for length in range(2, LONGEST + 1):
                 active = _set_bits(latest, keys)
                 known = np.zeros(len(keys), bool) if first else active & _set_bits(earlier, keys)  # nothing was set before the first visits
                 active[:-1] &= active[1:]
                 known[:-1] &= known[1:]
                 whole, keys = _longer(keys, words, length)
-                yield _totals(keys[whole & active & ~known])
+                new = np.flatnonzero(whole & active & ~known)
+                yield _totals(keys[new], rows[new])
                 keys = np.where(active, keys, np.uint64(0))  # without active parts, no longer phrase can be
 
     return run
 
 
-def _totals(keys: np.ndarray) -> pa.RecordBatch:
-    found, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
-
-
-def _describe(table: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The text of each phrase whose bit is set, once a task, with the keys of its parts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = _unpacked(table), np.zeros(0, np.uint64)
-        for words, sizes, rows in _chunks(batches, CHUNK // 2):
-            keys = [_longer(words, words, 1)[1]]
-            for length in range(2, LONGEST + 1):
-                keys.append(_longer(keys[-1], words, length)[1])
-            starts, texts = np.cumsum(sizes) - sizes, pa.Table.from_batches(rows)
-            held, split = -1, []
-            out: list[tuple] = []
-            for length in range(2, LONGEST + 1):
-                own = keys[length - 1]
-                at = np.flatnonzero(_set_bits(bits, own) & (own > 0))
-                found, one = np.unique(own[at], return_index=True)
-                new = ~np.isin(found, seen, assume_unique=True)
-                seen = np.union1d(seen, found[new])
-                for i in np.sort(at[one[new]]).tolist():
-                    text = int(np.searchsorted(starts, i, "right")) - 1
-                    if text != held:
-                        held, split = text, [x for x in texts["text"][text].as_py().split(" ") if x]
-                    begin = i - int(starts[text])
-                    phrase = " ".join(split[begin : begin + length])
-                    part = lambda a, b: int(keys[b - a - 1][i + a].view(np.int64))
-                    cuts = [{"cut": c, "l": part(0, c), "r": part(c, length)} for c in range(1, length)]
-                    inside = {part(a, a + n) for n in range(2, length) for a in range(length - n + 1)}
-                    out.append((part(0, length), texts["lang"][text].as_py(), phrase.translate(_LOWER), cuts, [*inside]))
-            columns = [[*x] for x in zip(*out)] or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, _DESCRIBED)], ["key", "lang", "phrase", "cuts", "inside"])
-
-    return run
+def _totals(keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    columns = keys[first].view(np.int64), np.diff(np.append(first, len(keys))), rows[order[first]]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "n", "row"])
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each phrase in ``keys``, and the keys of its parts."""
+    for words, sizes, rows in _chunks(batches, CHUNK // 2):
+        keys = [_longer(words, words, 1)[1]]
+        for length in range(2, LONGEST + 1):
+            keys.append(_longer(keys[-1], words, length)[1])
+        starts, texts = np.cumsum(sizes) - sizes, pa.Table.from_batches(rows)
+        wanted = np.concatenate([x.column(2).flatten().to_numpy() for x in rows]).view(np.uint64)
+        held, split = -1, []
+        out: list[tuple] = []
+        for length in range(2, LONGEST + 1):
+            at = np.flatnonzero(np.isin(keys[length - 1], wanted[wanted & np.uint64(3) == length - 1]))
+            for i in np.sort(at[np.unique(keys[length - 1][at], return_index=True)[1]]).tolist():
+                text = int(np.searchsorted(starts, i, "right")) - 1
+                if text != held:
+                    held, split = text, [x for x in texts["text"][text].as_py().split(" ") if x]
+                begin = i - int(starts[text])
+                phrase = " ".join(split[begin : begin + length])
+                part = lambda a, b: int(keys[b - a - 1][i + a].view(np.int64))
+                cuts = [{"cut": c, "l": part(0, c), "r": part(c, length)} for c in range(1, length)]
+                inside = {part(a, a + n) for n in range(2, length) for a in range(length - n + 1)}
+                out.append((part(0, length), texts["lang"][text].as_py(), phrase.translate(_LOWER), cuts, [*inside]))
+        columns = [[*x] for x in zip(*out)] or [[]] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, _DESCRIBED)], ["key", "lang", "phrase", "cuts", "inside"])
 
 
 _LOWER = {i: i + 32 for i in range(65, 91)}
