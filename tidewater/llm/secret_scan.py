@@ -22,7 +22,7 @@ CANDIDATE = rf"{JOINED}|[A-Za-z0-9+/_=-]{{16,}}"
 FORMATS = rf"{JOINED}|(?:AKIA|ASIA)[0-9A-Z]{{16}}|gh[pousr]_\w{{30,}}|github_pat_\w{{30,}}|glpat-[\w-]{{20,}}|xox[abeprs]-[\w-]{{10,}}|AIza[\w-]{{35}}|[sr]k_(?:live|test)_\w{{16,}}|sk-[\w-]{{20,}}|npm_\w{{36}}"
 KEY_BODY = r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----((?:\s+[\w-]+: [^\r\n]*)*(?:\s+[A-Za-z0-9+/=]{40,})*(?:\s+[A-Za-z0-9+/=]+(?=\s+-----END))?)"
 MOST_LABELLED = 50_000
-BROADCAST_DOCS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 REDACTED = "[SECRET]"
 SHORT = 16  # characters; shorter secrets are only replaced where they stand by themselves
 # Names that secrets are assigned to, and words that mark examples.
@@ -98,7 +98,8 @@ def train_forest(labelled: DataFrame) -> PipelineModel | float:
         return float(bool(positive))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=8, seed=1)
     near = HashingTF(numFeatures=128, binary=True, inputCol="near_words", outputCol="near")
-    return Pipeline(stages=[near, VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(labelled)
+    fitted = Pipeline(stages=[near, VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(labelled)
+    return fitted.copy()  # without its training summary, which holds the session and so can't always be sent to tasks
 
 
 def scan_documents(
@@ -136,7 +137,8 @@ def redact_documents(docs: DataFrame, work: Workspace, id_col: str = "doc_id", t
     found = scan_documents(docs, work, id_col, text_col, **columns).where("secret")
     longest_first = F.transform(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")), False), lambda x: x["candidate"])
     secrets = work.save(found.groupBy(F.col("id").alias(id_col)).agg(longest_first.alias("_found")), "secrets")
-    few = secrets.count() <= BROADCAST_DOCS
+    size = F.aggregate("_found", F.lit(64).cast("long"), lambda n, s: n + F.octet_length(s) + 16)
+    few = (secrets.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
 
     def without(t: Column, s: Column) -> Column:
         alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
