@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEVELS = 6  # labels of the longest domain name in a list
 FOREVER = "9999-12-01"
 
 
@@ -31,12 +30,14 @@ def _months(start: Column, end: Column) -> Column:
     return F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month"))
 
 
-def _patterns(url: Column) -> Column:
-    """What a list can name for ``url``: its address without scheme and fragment, its host, and each domain above."""
+def _patterns(url: Column, levels: int) -> Column:
+    """What a list can name for ``url``: its address without scheme and fragment, its host, and each domain above
+    of up to ``levels`` labels."""
     address = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://(?:[^/@]*@)?|#.*$", "")
     host = F.regexp_replace(F.regexp_extract(address, r"^([^/?:]*)", 1), r"\.$", "")
-    domains = [F.substring_index(host, ".", -n) for n in range(2, LEVELS + 1)]
-    return F.filter(F.array_distinct(F.array(address, host, *domains)), lambda x: x != "")
+    above = lambda own: F.transform(F.sequence(F.lit(1), F.least(F.size(own), F.lit(levels))), lambda n: F.array_join(F.slice(own, -n, n), "."))
+    domains = F.flatten(F.transform(F.array(F.split(host, r"\.")), above))
+    return F.filter(F.array_distinct(F.concat(F.array(address, host), domains)), lambda x: x != "")
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
@@ -47,10 +48,11 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
     make one row.
     """
     rows = captures.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), F.col(time_col).cast("timestamp").alias("at"))
+    levels = entries.agg(F.max(F.size(F.split("pattern", r"\.")))).first()[0] or 1
     span = rows.agg(F.min("at").alias("first"), F.max("at").alias("last"))  # one row
     active = validity_intervals(entries).join(F.broadcast(span), (F.col("dated") <= F.col("last")) & (F.col("until") > F.col("first")))
     active = active.withColumn("month", F.explode(_months(F.greatest("dated", "first"), F.least("until", "last")))).drop("first", "last")
-    asked = rows.withColumn("month", F.trunc("at", "month")).withColumn("pattern", F.explode_outer(_patterns(F.col("url"))))
+    asked = rows.withColumn("month", F.trunc("at", "month")).withColumn("pattern", F.explode_outer(_patterns(F.col("url"), max(1, levels))))
     as_of = (asked["pattern"] == active["pattern"]) & (asked["month"] == active["month"]) & (asked["at"] >= active["dated"]) & (asked["at"] < active["until"])
     found = asked.join(active, as_of, "left").select(
         "id", "url", "at", F.when(active["pattern"].isNotNull(), F.struct(F.length(active["pattern"]).alias("size"), (F.col("verdict") == "allow").alias("allow"), "list", active["pattern"].alias("pattern"))).alias("entry")
