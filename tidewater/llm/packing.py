@@ -1,13 +1,15 @@
 """Variable-capacity best-fit packing of documents into training sequences.
 
 Several sequence lengths are permitted, in tokens. Pieces go, longest first, into the open sequence that they
-fill best; if none has room, one of the length that costs least per token is opened. In the end
+fill best. If none has room, a sequence is opened: for each permitted length, the pieces that are left show how
+far they would fill it, and the length that costs least for each token filled is taken. In the end
 each sequence shrinks to the shortest permitted length that holds its contents. Every Arrow batch
 is packed by itself, so memory stays bounded and no row is shuffled.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -77,16 +79,29 @@ def _last(places: np.ndarray, limit: int) -> int:
     return places[i - 1] if (i := np.searchsorted(places, limit, "right")) else 0
 
 
+def unfilled(room: int, left: Mapping[int, int], ahead: int) -> int:
+    """The tokens of ``room`` that stay free if the pieces that are ``left`` fill it, longest first."""
+    most = room
+    while most > 0 and (size := (ahead & (2 << most) - 1).bit_length() - 1) > 0:
+        room -= size * min(left[size], room // size)
+        most = min(room, size - 1)
+    return room
+
+
 def best_fit(sizes: list[int], lengths: Mapping[int, float]) -> list[tuple[int, list[int]]]:
     """The length and the items of each sequence, for items of ``sizes`` from 1 to the longest."""
     longest = max(lengths)
-    opened = {size: min((c for c in lengths if c >= size), key=lambda c: (lengths[c] / c, -c)) for size in set(sizes)}
+    left = Counter(sizes)
+    ahead = sum(1 << size for size in left)  # bit s is set if a piece of s tokens is left
     contents: list[list[int]] = []
     used: list[int] = []
     by_room: list[list[int]] = [[] for _ in range(longest + 1)]
     rooms = 0  # bit r is set if a sequence has room for just r tokens
     for item in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
         size = sizes[item]
+        left[size] -= 1
+        if not left[size]:
+            ahead ^= 1 << size
         fits = rooms >> size
         if fits:
             room = (fits & -fits).bit_length() - 1 + size
@@ -94,7 +109,8 @@ def best_fit(sizes: list[int], lengths: Mapping[int, float]) -> list[tuple[int,
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room, bin_ = opened[size], len(contents)
+            room = min((c for c in lengths if c >= size), key=lambda c: (lengths[c] / (c - unfilled(c - size, left, ahead)), -c))
+            bin_ = len(contents)
             contents.append([])
             used.append(0)
         contents[bin_].append(item)
