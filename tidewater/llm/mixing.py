@@ -2,8 +2,8 @@
 
 Each source takes all of its documents as often as its target allows. The rest of the target is
 filled by document length: an even share of every range of lengths, from a seeded start. This misses the
-target by less than one document, and a few documents are exchanged to meet it, if need be by a
-bounded knapsack.
+target by less than one document. A bounded knapsack meets it: it chooses anew among a few seeded documents of
+the share and a few others, and among more if their lengths can't make up the sum.
 Seeded order decides which documents of a length are taken. Only counts by source and length meet
 in one task.
 """
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.shingles import word_counts
 from tidewater.llm.workspace import Workspace
 
-EXCHANGED_WORDS = 50_000  # words of the documents that the knapsack chooses from, besides what it has to correct
-STARTS = 30  # seeded starts of the even share before the knapsack is needed
+EXCHANGED = 8, 512  # documents that the knapsack chooses from, at first and at most, on either side
 BUCKETS = 1024  # parts of each length, so that copies of one text are ranked apart
 KEY = ["key", "size"]
 
@@ -110,43 +109,28 @@ def _fitted(rows: pa.Table, seed: int) -> pa.Table:
 
 def even_share(sizes: np.ndarray, counts: np.ndarray, budget: int, draw: np.random.Generator) -> np.ndarray:
     """How many of each size to take for a sum of ``budget``, the same share of every range of the rising ``sizes``."""
-    for _ in range(STARTS):
-        upto = np.floor(np.cumsum(counts) * (budget / int((sizes * counts).sum())) + draw.random()).astype(np.int64)
-        taken = np.minimum(np.diff(upto, prepend=0), counts)
-        missing = _exchange(sizes, counts, taken, budget - int((taken * sizes).sum()), draw)
-        if not missing:
-            return taken
-    mixed = draw.permutation(len(sizes))
-    most = EXCHANGED_WORDS + abs(missing)
-
-    def some(n: np.ndarray) -> np.ndarray:
-        """Up to ``n`` of each size in mixed order, until they have ``most`` words."""
-        n = np.minimum(n[mixed], most // sizes[mixed] + 1)
-        words = n * sizes[mixed]
-        return np.where(np.cumsum(words) - words < most, n, 0)
-
-    ours, others = some(taken), some(counts - taken)
-    chosen = subset_sum([*sizes[mixed].tolist()] * 2, [*ours.tolist(), *others.tolist()], int((ours * sizes[mixed]).sum()) + missing)
-    taken[mixed] -= ours
-    for i, n in chosen.items():
-        taken[mixed[i % len(sizes)]] += n
+    upto = np.floor(np.cumsum(counts) * (budget / int((sizes * counts).sum())) + draw.random()).astype(np.int64)
+    taken = np.minimum(np.diff(upto, prepend=0), counts)
+    missing, few = budget - int((taken * sizes).sum()), EXCHANGED[0]
+    while missing and few <= EXCHANGED[1]:
+        ours, others = _some(taken, few, draw), _some(counts - taken, few, draw)
+        wanted = int((ours * sizes).sum()) + missing
+        chosen = subset_sum([*sizes.tolist()] * 2, [*ours.tolist(), *others.tolist()], wanted)
+        change = -ours
+        for i, n in chosen.items():
+            change[i % len(sizes)] += n
+        left = missing - int((change * sizes).sum())
+        if abs(left) < abs(missing):
+            taken, missing = taken + change, left
+        few *= 4
     return taken
 
 
-def _exchange(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, missing: int, draw: np.random.Generator) -> int:
-    """Exchange single documents in ``taken`` as long as that brings it closer; the words still missing."""
-    while missing:
-        ours, others = np.append(0, sizes[taken > 0]), np.append(0, sizes[taken < counts])  # 0 stands for no document
-        at = np.searchsorted(others, ours + missing)
-        near = np.stack([others[np.maximum(at - 1, 0)], others[np.minimum(at, len(others) - 1)]])
-        off = np.abs(ours + missing - near)
-        if off.min() >= abs(missing):
-            break
-        side, i = draw.choice(np.argwhere(off == off.min()))
-        taken[sizes == ours[i]] -= 1
-        taken[sizes == near[side, i]] += 1
-        missing += int(ours[i] - near[side, i])
-    return missing
+def _some(counts: np.ndarray, most: int, draw: np.random.Generator) -> np.ndarray:
+    """Up to ``most`` of the documents that ``counts`` has of each size, at random."""
+    total = int(counts.sum())
+    places = draw.choice(total, most, replace=False) if total > most else np.arange(total)
+    return np.bincount(np.searchsorted(np.cumsum(counts), places, "right"), minlength=len(counts))
 
 
 def subset_sum(sizes: list[int], counts: list[int], budget: int) -> dict[int, int]:
