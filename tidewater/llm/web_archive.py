@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.workspace import Workspace
 
 CHUNK = 1 << 20  # bytes
+BROADCAST_REVISITS = 1_000_000
 _ID = re.compile(rb"urn:page:(-?\d+)")
 CHUNKS = (
     "record_id long, record_type string, refers_to long, target_uri string, chunk int, last boolean, "
@@ -44,9 +45,11 @@ def write_archives(
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(url_col).cast("string"), F.lit("")).alias("url"), F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html")
     ).withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    long_enough = F.octet_length("html") >= least_revisit_bytes
-    originals = rows.where(long_enough).groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(originals, "digest", "left").withColumn("original", F.when(long_enough & (F.col("original") != F.col("id")), F.col("original")))
+    keys = rows.where(F.octet_length("html") >= least_revisit_bytes).groupBy("id", "digest").agg(F.count("*").alias("n"))
+    originals = keys.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = work.save(keys.drop("n").join(originals, "digest").where("id <> original"), "revisits")
+    few = revisits.count() <= BROADCAST_REVISITS
+    rows = rows.join(F.broadcast(revisits) if few else revisits, ["id", "digest"], "left")
     written = rows.select("id", "url", "html", "original").mapInArrow(partial(_write, folder=work.path("archives")), "path string, n_records long")
     return work.save(written, "manifest")
 
@@ -56,8 +59,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     ``refers_to`` is the record that a revisit repeats; a revisit has one chunk with no payload.
     ``full_bytes`` and ``full_digest`` are the length and digest that the record's headers state.
+    Each archive is read by a task of its own.
     """
-    return archives.select("path").repartition("path").mapInArrow(_read, CHUNKS)
+    return archives.select("path").repartitionByRange(max(1, archives.count()), "path").mapInArrow(_read, CHUNKS)
 
 
 def archived_pages(pages: DataFrame, work: Workspace, id_col: str = "page_id", **columns: str) -> DataFrame:
