@@ -1,9 +1,10 @@
 """Exact Jaccard join of documents on word shingles, with index lists that skip by set relations.
 
 Two documents link when their shingle sets overlap by ``percent`` of their union or more. Equal
-sets count once. Sets with such an overlap share a token among the first few of each set under
-any fixed order of shingles, so only those enter the index. The order puts the most widespread
-shingles last, so that passages which many documents share make few long lists.
+sets count once; most are merged before the index is shuffled. Sets with such an overlap share a
+token among the first few of each set under any fixed order of shingles, so only those enter the
+index. The order puts the most widespread shingles last, so that passages which many documents
+share make few long lists.
 
 A list is sorted by set size. A set skips the rest of its list from the first set that is too
 large, and the sets whose place in the order leaves too little overlap. Each list first compares
@@ -32,7 +33,7 @@ WIDESPREAD = 500_000  # at most so many shingles are ranked by their frequency
 LEAST_WIDESPREAD = 8  # documents that hold a ranked shingle
 PIVOTS = 8, 64  # sets of a list that others are compared with, at first and then across components
 BROADCAST_IDS = 2_000_000
-_CHUNK = 4_000_000  # pairs gathered at once
+_CHUNK = 1_000_000  # pairs gathered at once
 _COUNTED = 1_000_000  # shingles counted at once
 
 KEYS = "id long, set_key long, n_shingles long"
@@ -76,7 +77,8 @@ def similar_documents(
 
 def _labelled(ids: DataFrame, roots: DataFrame) -> DataFrame:
     """Carry the roots of linked sets over to every document with an equal set."""
-    of_sets = ids.join(roots, "id").groupBy("set_key").agg(F.min("root").alias("root"))
+    own = roots.select(F.col("root").alias("id"), "root").distinct()
+    of_sets = ids.join(roots.select("id", "root").union(own), "id").groupBy("set_key").agg(F.min("root").alias("root"))
     classes = ids.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
     classes = classes.join(of_sets, "set_key", "left").withColumn("root", F.coalesce("root", "first"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
@@ -121,7 +123,7 @@ def _read_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         for got in shingle_sets(batch.column(1), size):
             rows.append(got)
             held += len(got)
-            if held > _CHUNK // 16 or at + len(rows) == batch.num_rows:
+            if held > _CHUNK // 4 or at + len(rows) == batch.num_rows:
                 keys = [int.from_bytes(_digest(x), "little", signed=True) if len(x) else None for x in rows]
                 columns = [batch.column(0).slice(at, len(rows)), keys, [len(x) for x in rows], [x.tobytes() for x in rows]]
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(columns, schema)], schema=schema)
@@ -211,8 +213,12 @@ def _frequent_slots(rows: pa.Table) -> pa.Table:
 def _index_entries(
     batches: Iterator[pa.RecordBatch], percent: int, last: tuple[np.ndarray, np.ndarray, int]
 ) -> Iterator[pa.RecordBatch]:
-    """The first shingles of each set in the common order: as many as a similar set can't avoid."""
+    """The first shingles of each set in the common order: as many as a similar set can't avoid.
+
+    Of equal sets within a task, the first stands for all of them in every list.
+    """
     ranked, counts, below = last
+    seen: set[int] = set()
 
     def rank(shingles: np.ndarray) -> np.ndarray:
         slots = shingles >> np.uint64(below)
@@ -222,6 +228,9 @@ def _index_entries(
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
+            part = part.filter(pa.array([x is not None and not (x in seen or seen.add(x)) for x in part.column("set_key").to_pylist()]))
+            if not part.num_rows:
+                continue
             sizes = part.column("n_shingles").to_numpy()
             used = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
             firsts = []
@@ -232,7 +241,7 @@ def _index_entries(
                 firsts.append(head)
             rows = np.repeat(np.arange(part.num_rows), used)
             place = np.arange(len(rows)) - np.repeat(np.cumsum(used) - used, used)
-            keys = part.column("set_key").fill_null(0).to_numpy()
+            keys = part.column("set_key").to_numpy()
             columns = [np.concatenate(firsts).view(np.int64), sizes[rows], keys[rows], part.column("id").to_numpy()[rows], place]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["token", "n", "set_key", "id", "place"])
 
