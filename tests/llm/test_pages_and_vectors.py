@@ -76,3 +76,38 @@ def test_lists_hold_as_of_the_fetch(spark, url, day, blocked):
     dated = spark.createDataFrame([("main", p, v, at(d)) for p, v, d in entries], "list string, pattern string, verdict string, dated timestamp")
     captures = spark.createDataFrame([(1, url, at(day))], "page_id long, url string, fetched_at timestamp")
     assert [r.blocked for r in filter_captures(captures, dated).collect()] == [blocked]
+
+
+def test_lists_equal_a_look_at_every_entry(spark):
+    """Made-up hosts and entries: deep names, a top-level domain, repeated rows, ties and clashing columns."""
+    draw = np.random.default_rng(4)
+    names = ["a", "b", "example"]
+    host = lambda n: ".".join(draw.choice(names, n))
+    day = lambda: dt.datetime(2025, 1, 1) + dt.timedelta(days=int(draw.integers(0, 200)))
+    entries = [(str(draw.choice(["x", "y"])), host(draw.integers(2, 5)), str(draw.choice(["block", "allow", "remove"])), day()) for _ in range(60)]
+    entries += [("x", "a.b.a.b.a.b.a.b", "block", day()), ("x", "org", "block", dt.datetime(2025, 3, 1))]
+    captures = [(i, f"http://{host(draw.integers(2, 6))}/p", day(), "m") for i in range(200)]
+    captures += [(500, "http://z.a.b.a.b.a.b.a.b/", dt.datetime(2026, 1, 1), "m"), (501, "http://news.org/x", dt.datetime(2025, 3, 1), "m"), (501, "http://news.org/x", dt.datetime(2025, 3, 1), "m")]
+
+    def judged(url, at):
+        host, best = url.split("/")[2], None
+        for list_, pattern in {e[:2] for e in entries}:
+            held = max(((d, v) for l, p, v, d in entries if (l, p) == (list_, pattern) and d <= at), default=(None, "remove"))[1]
+            if held != "remove" and f".{host}".endswith(f".{pattern}"):
+                best = max(best or (0,), (len(pattern), held == "allow", list_, pattern))
+        return (False, None, None) if best is None else (not best[1], *best[2:])
+
+    dated = spark.createDataFrame(entries, "list string, pattern string, verdict string, dated timestamp")
+    rows = spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp, month string")
+    got = {r.page_id: (r.blocked, r.list, r.pattern) for r in filter_captures(rows, dated).collect()}
+    assert got == {i: judged(url, at) for i, url, at, _ in captures}
+    assert got[500][0] and got[501] == (True, "x", "org")
+    assert filter_captures(rows.limit(0), dated).count() == 0
+    assert not filter_captures(rows, dated.limit(0)).where("blocked").count()
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(40).selectExpr("id AS page_id", "'http://h/' AS url", "repeat('x', 100 + int(id)) AS html").repartition(6)
+    archives = write_archives(pages, Workspace(spark, "test"))
+    tasks = read_archives(archives).selectExpr("spark_partition_id() AS task").distinct().count()
+    assert archives.count() == 6 and tasks > 3
