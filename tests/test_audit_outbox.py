@@ -282,18 +282,13 @@ def test_recent_rows_of_any_log_table(spark):
     assert got == [(1, 2), (2, 3), (3, 4)]
 
 
-def test_publishes_reserve_offsets_and_never_reuse_them(spark):
-    run = new_run_dir(spark, "test_offsets")
-    path = f"{run}/topic"
+def test_each_publish_appends_to_its_topic(spark):
+    path = f"{new_run_dir(spark, 'test_publish')}/topic"
     values = spark.createDataFrame([(f'{{"n": {i}}}',) for i in range(7)], "value string")
-    topics.publish(spark, values, path, "t")
-    # A stop after reserving offsets but before writing messages, made up for the test.
-    spark.createDataFrame([("t", topics.highest_offset(spark, path, "t") + 5)], "topic string, high long").write.mode("append").parquet(topics.offsets_path(path))
-    topics.publish(spark, values, path, "t")
-    offsets = sorted(r.msg_offset for r in topics.read_topic(spark, path, "t").collect())
-    assert offsets == list(range(0, 7)) + list(range(12, 19))
-    parts = topics.read_topic(spark, path, "t").groupBy("msg_partition").agg(F.count("*").alias("n")).collect()
-    assert sum(r.n for r in parts) == 14
+    for topic in ("t", "t", "other"):
+        topics.publish(values, path, topic)
+    rows = topics.read_topic(spark, path, "t").collect()
+    assert len(rows) == 14 and len({r.value for r in rows}) == 7 and all(r.msg_timestamp and r.msg_offset is None for r in rows)
 
 
 def test_text_after_the_object_is_malformed(spark):

@@ -166,7 +166,7 @@ def recent_rows(log: DataFrame, k: int = 5, time_col: str = "changed_at", key_co
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *log.columns)
 
 
-_IMAGES = """
+IMAGES_SQL = """
     SELECT id, 0 AS src, CAST(NULL AS BIGINT) AS edit_id, CAST(NULL AS VARCHAR) AS op, name, email, role,
            CAST(NULL AS TIMESTAMPTZ) AS changed_at, CAST(NULL AS VARCHAR) AS changed_by
     FROM app_users
@@ -176,7 +176,7 @@ _IMAGES = """
 
 # DuckDB statements of the audit queries.
 AUDIT_CHANGES_SQL = f"""
-WITH imgs AS ({_IMAGES}),
+WITH imgs AS ({IMAGES_SQL}),
 seq AS (
     SELECT *, lag(name) OVER w AS old_name, lag(email) OVER w AS old_email, lag(role) OVER w AS old_role,
            lag(src) OVER w AS prev_src

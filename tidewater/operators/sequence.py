@@ -12,7 +12,7 @@ starts after the rows of the partitions before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import shared_root
@@ -43,6 +43,26 @@ def previous_row(df: DataFrame, key: str, order: str, columns: list[str], out: s
     ).drop("_chunk", "_local_prev", "_first_in_chunk", "_carry")
 
 
+def next_row_and_count(
+    df: DataFrame, key: str, order: str, columns: list[str], counted: Column, out: str = "next", count: str = "count", chunk: int = DEFAULT_CHUNK
+) -> DataFrame:
+    """Add struct ``out``, ``columns`` of the row with the next-larger ``order`` of the same ``key``, and
+    ``count``, the rows of the key up to this one for which ``counted`` holds.
+
+    As in ``previous_row``, ``order`` is unique within a key and a window holds one chunk of it.
+    """
+    payload, one = F.struct(*columns), counted.cast("long")
+    chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("long"))
+    in_chunk, by_chunk = Window.partitionBy(key, "_chunk").orderBy(order), Window.partitionBy(key).orderBy("_chunk")
+    local = chunked.withColumns({"_next": F.lead(payload).over(in_chunk), "_count": F.sum(one).over(in_chunk)})
+    chunks = chunked.groupBy(key, "_chunk").agg(F.min_by(payload, order).alias("_first"), F.sum(one).alias("_n"))
+    carried = chunks.select(key, "_chunk", F.lead("_first").over(by_chunk).alias("_carry"), (F.sum("_n").over(by_chunk) - F.col("_n")).alias("_before"))
+    joined = local.join(carried, [key, "_chunk"], "left")
+    return joined.withColumns({out: F.coalesce("_next", "_carry"), count: F.col("_count") + F.col("_before")}).drop(
+        "_chunk", "_next", "_count", "_carry", "_before"
+    )
+
+
 def with_dense_ids(df: DataFrame, base: int, id_col: str = "id") -> DataFrame:
     """Number the rows of ``df`` ``base + 1 .. base + n``.
 

@@ -8,7 +8,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import audit
+from tidewater.functions.columns import ts_literal
+from tidewater.operators import audit, history
 from tidewater.operators.sequence import with_dense_ids
 from tidewater.plans import storage
 from tidewater.session import new_run_dir
@@ -55,12 +56,17 @@ def snapshot_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.snapshot_diff(users, audit.current_users(users, edits))
 
 
-def last_log_id(spark: SparkSession, log_path: str, run_id: str) -> int:
+def account_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every account with the time in which it was valid."""
+    return history.account_history(*_inputs(spark, data_dir))
+
+
+def last_log_id(spark: SparkSession, log_path: str, run_id: str, id_col: str = "id") -> int:
     """The id after which ``run_id`` numbers its rows in the audit log: a rerun keeps the ids it had."""
     log = storage.read_existing(spark, log_path)
     if log is None:
         return 0
-    first, last = log.agg(F.min(F.when(F.col("run_id") == run_id, F.col("id"))), F.max("id")).first()
+    first, last = log.agg(F.min(F.when(F.col("run_id") == run_id, F.col(id_col))), F.max(id_col)).first()
     return int(last or 0) if first is None else int(first) - 1
 
 
@@ -90,6 +96,37 @@ def update_and_log(
     return spark.read.parquet(snapshot_path).select(*audit.ACCOUNT_COLUMNS)
 
 
+def undo_and_log(
+    spark: SparkSession, accounts: DataFrame, snapshot_path: str, log_path: str, actor: str, changed_at: str | dt.datetime, changed_by: str | None = None
+) -> DataFrame:
+    """Take back what ``actor`` changed last, as a new snapshot, and log one row per value that goes back.
+
+    The log (AUDIT_COLUMNS, partitioned by ``run_id``) gets edit ids after its highest. A rerun with
+    the same snapshot path and actor ignores and replaces its own rows.
+    """
+    run_id = f"undo-{sha256(repr((snapshot_path, actor)).encode()).hexdigest()[:16]}"
+    earlier = spark.read.parquet(log_path).where(F.col("run_id") != run_id)
+    restored = history.undo_changes(accounts, history.latest_series(earlier, actor))
+    storage.write_snapshot(restored, snapshot_path)
+    after = spark.read.schema(SCHEMAS["app_users"]).parquet(snapshot_path)
+    rows = audit.snapshot_diff(accounts, after).withColumns(
+        {"changed_at": ts_literal(changed_at), "changed_by": F.current_user() if changed_by is None else F.lit(changed_by)}
+    )
+    numbered = with_dense_ids(rows, last_log_id(spark, log_path, run_id, "edit_id"), "edit_id").select(*audit.AUDIT_COLUMNS)
+    storage.overwrite_partitions(numbered.withColumn("run_id", F.lit(run_id)), log_path, ["run_id"])
+    return after
+
+
+def undo_account_changes_job(spark: SparkSession, data_dir: str, actor: str = "etl_loader") -> DataFrame:
+    """The account table after its change feed, without what ``actor`` changed last in each field."""
+    run, (users, edits) = new_run_dir(spark, "account_undo"), _inputs(spark, data_dir)
+    accounts = spark.read.schema(SCHEMAS["app_users"]).parquet(storage.write_snapshot(audit.current_users(users, edits), f"{run}/accounts"))
+    logged = audit.audit_changes(users, edits).withColumn("run_id", F.lit("feed"))
+    storage.overwrite_partitions(logged, f"{run}/audit_log", ["run_id"])
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return undo_and_log(spark, accounts, f"{run}/restored", f"{run}/audit_log", actor, now)
+
+
 def update_where_job(
     spark: SparkSession,
     data_dir: str,

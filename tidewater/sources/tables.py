@@ -129,13 +129,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return utc_session(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Read one table as a file stream.
 
     File streams need a directory, so the table's folder is watched with a glob that matches the
     table's own file(s).
     """
     reader = utc_session(spark).readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(data_dir)
