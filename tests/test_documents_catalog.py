@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators import archive, catalog
 from tidewater.plans import catalog as catalog_jobs
@@ -178,3 +179,18 @@ def test_clustered_write_lets_name_filters_skip_files(spark, mid_dir):
     files = stored.where(stored.name == name).selectExpr("input_file_name() AS f").distinct().count()
     total = stored.selectExpr("input_file_name() AS f").distinct().count()
     assert files <= 2 < total
+
+
+def test_lookups_by_another_column_skip_row_groups(spark, mid_dir):
+    from tidewater.sources.tables import read_table
+
+    products, wanted = read_table(spark, mid_dir, "products"), read_table(spark, mid_dir, "products").first()._id
+
+    def rows_read(lookup_columns):
+        path = catalog_jobs.clustered_write(products, new_run_dir(spark, "test_lookup"), max_records_per_file=20, lookup_columns=lookup_columns)
+        found = spark.read.parquet(path).where(F.col("_id") == wanted)
+        assert [r._id for r in found.collect()] == [wanted]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(("_id",)) <= 60 < rows_read(()) // 2

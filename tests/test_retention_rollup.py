@@ -114,7 +114,7 @@ def _split_state(events, seed_value, parts):
     rng = random.Random(seed_value)
     salt = rng.randint(0, 10_000)
     tagged = events.withColumn("batch_id", F.pmod(F.xxhash64(F.lit(salt), *events.columns), F.lit(parts)).cast("long"))
-    return rollup.rollup_state_exact(tagged)
+    return rollup.rollup_state_users(tagged)
 
 
 def test_merged_state_equals_rollup_for_any_split(spark, odd_dir):
@@ -123,11 +123,11 @@ def test_merged_state_equals_rollup_for_any_split(spark, odd_dir):
     events = read_table(spark, odd_dir, "user_events")
     want = sorted(tuple(r) for r in rollup.daily_rollup(events).collect())
     for seed_value, parts in [(1, 1), (2, 3), (3, 17)]:
-        got = sorted(tuple(r) for r in rollup.merge_state_exact(_split_state(events, seed_value, parts)).collect())
+        got = sorted(tuple(r) for r in rollup.merge_state_users(_split_state(events, seed_value, parts)).collect())
         assert got == want
         salt = random.Random(seed_value).randint(0, 10_000)
         tagged = events.withColumn("batch_id", F.pmod(F.xxhash64(F.lit(salt), *events.columns), F.lit(parts)).cast("long"))
-        got_rows = sorted(tuple(r) for r in rollup.merge_state_rows(rollup.rollup_state_rows(tagged)).collect())
+        got_rows = sorted(tuple(r) for r in rollup.merge_state_users(rollup.rollup_state_users(tagged)).collect())
         assert got_rows == want
 
 
@@ -137,7 +137,7 @@ def test_per_user_state_is_exact_for_sparse_ids(spark):
     ids = [rng.getrandbits(62) for _ in range(300)]
     rows = [(i, "login", 1, t0, t0) for i in ids] + [(ids[0], "login", 2, t0, t0)]
     events = events_df(spark, rows)
-    got = [tuple(r) for r in rollup.merge_state_rows(rollup.rollup_state_rows(events)).collect()]
+    got = [tuple(r) for r in rollup.merge_state_users(rollup.rollup_state_users(events)).collect()]
     assert got == [(t0.date(), "login", 300, 302, 301)]
 
 
@@ -149,7 +149,7 @@ def test_big_ids_and_case_sensitive_types(spark):
         (7, "purchase", None, t0, t0), (7, "purchase", 5, t0, t0), (8, "login ", 0, t0, t0),
     ]
     events = events_df(spark, rows)
-    merged = {(r.event_type): (r.unique_users, r.total_points, r.total_actions) for r in rollup.merge_state_exact(rollup.rollup_state_exact(events)).collect()}
+    merged = {(r.event_type): (r.unique_users, r.total_points, r.total_actions) for r in rollup.merge_state_users(rollup.rollup_state_users(events)).collect()}
     assert merged == {"login": (2, 0, 2), "Login": (1, 0, 1), "purchase": (1, 5, 2), "login ": (1, 0, 1)}
 
 
@@ -158,21 +158,57 @@ def test_compaction_laws(spark, small_dir):
     from tidewater.sources.tables import read_table
 
     events = by_ingest_day(read_table(spark, small_dir, "user_events"))
-    partials = rollup.rollup_state_exact(events).cache()
+    partials = rollup.rollup_state_users(events).cache()
     want = sorted(tuple(r) for r in rollup.daily_rollup(events).collect())
     high = rollup.highest_batch(partials)
-    compacted = rollup.compact_state_exact(partials, high).cache()
-    assert compacted.groupBy(*rollup.KEYS).count().where("count > 1").count() == 0
-    assert sorted(tuple(r) for r in rollup.merge_state_exact(compacted).collect()) == want
-    again = rollup.compact_state_exact(compacted, high)
-    assert sorted(tuple(r) for r in rollup.merge_state_exact(again).collect()) == want
+    compacted = rollup.compact_state_users(partials, high).cache()
+    assert compacted.groupBy(*rollup.KEYS, "user_id").count().where("count > 1").count() == 0
+    assert sorted(tuple(r) for r in rollup.merge_state_users(compacted).collect()) == want
+    again = rollup.compact_state_users(compacted, high)
+    assert sorted(tuple(r) for r in rollup.merge_state_users(again).collect()) == want
     replayed = rollup.live_state(compacted, partials, high)
-    assert sorted(tuple(r) for r in rollup.merge_state_exact(replayed).collect()) == want
+    assert sorted(tuple(r) for r in rollup.merge_state_users(replayed).collect()) == want
     extra_time = dt.datetime(2025, 6, 30, 10)
     extra = events_df(spark, [(424242, "login", 3, extra_time, extra_time)]).withColumn("batch_id", F.lit(high + 1).cast("long"))
-    grown = rollup.live_state(compacted, partials.unionByName(rollup.rollup_state_exact(extra)), high)
+    grown = rollup.live_state(compacted, partials.unionByName(rollup.rollup_state_users(extra)), high)
     want_grown = sorted(tuple(r) for r in rollup.daily_rollup(events.unionByName(extra)).collect())
-    assert sorted(tuple(r) for r in rollup.merge_state_exact(grown).collect()) == want_grown
+    assert sorted(tuple(r) for r in rollup.merge_state_users(grown).collect()) == want_grown
+
+
+def test_compacted_totals_have_one_row_per_key(spark, small_dir):
+    from tidewater.plans import rollups
+    from tidewater.sources.tables import read_table
+
+    events = rollups.by_ingest_day(read_table(spark, small_dir, "user_events"))
+    run, middle = new_run_dir(spark, "test_compact"), events.agg(F.expr("percentile(batch_id, 0.5)")).first()[0]
+    rollups.write_partial_state(events.where(F.col("batch_id") <= middle), f"{run}/partials")
+    first, high = rollups.compact(spark, f"{run}/partials", f"{run}/first")
+    rollups.write_partial_state(events, f"{run}/partials")  # earlier batches are replayed
+    second, top = rollups.compact(spark, f"{run}/partials", f"{run}/second", first)
+    assert high <= middle < top
+    want = sorted(map(tuple, rollup.daily_rollup(events).collect()))
+    assert sorted(map(tuple, rollups.read_compacted_totals(spark, second).collect())) == want
+    rollups.write_partial_state(events.limit(0), f"{run}/none")
+    empty, _ = rollups.compact(spark, f"{run}/none", f"{run}/nothing")
+    assert rollups.read_compacted_totals(spark, empty).count() == 0
+
+
+def test_retention_from_sketches(spark, mid_dir):
+    from tidewater.sources.tables import read_table
+
+    events = read_table(spark, mid_dir, "user_events")
+    exact = {r.cohort_date: r for r in retention.retention_7d(events).collect()}
+    estimated = {r.cohort_date: r for r in retention.retention_from_sketches(retention.daily_user_sketches(events)).collect()}
+    assert estimated == exact  # so few users fit in the sketches
+    lg_k, n_users = 10, sum(r.total_users_day_0 for r in exact.values())
+    small = retention.daily_user_sketches(events, lg_k).cache()
+    assert small.agg(F.max(F.octet_length("users"))).first()[0] <= 2 * 8 * 2**lg_k
+    rough = {r.cohort_date: r for r in retention.retention_from_sketches(small, lg_k=lg_k).collect()}
+    for day, r in exact.items():
+        for column in ("total_users_day_0", "returned_in_7_days"):
+            n = r[column]
+            assert abs((rough[day][column] if day in rough else 0) - n) <= 5 * max(1, n * n_users / 2**lg_k) ** 0.5 + 2
+    assert all(r.returned_in_7_days <= r.total_users_day_0 for r in rough.values())
 
 
 def test_sketch_estimates_within_bound(spark, mid_dir):
@@ -212,7 +248,7 @@ def test_reconcile_with_stored_state_equals_default(spark, odd_dir):
     from tidewater.sources.tables import read_table
 
     events = read_table(spark, odd_dir, "user_events")
-    stored = rollup.merge_state_exact(rollup.rollup_state_exact(rollups.by_ingest_day(events)))
+    stored = rollup.merge_state_users(rollup.rollup_state_users(rollups.by_ingest_day(events)))
     with_state = sorted(map(tuple, rollups.rollup_reconcile_report(spark, odd_dir, stored=stored).collect()), key=repr)
     default = sorted(map(tuple, rollups.rollup_reconcile_report(spark, odd_dir).collect()), key=repr)
     assert with_state == default
@@ -230,7 +266,7 @@ def test_expiring_stored_state_keeps_whole_recent_days(spark, small_dir):
     rollups.write_partial_state(rollups.by_ingest_day(events), f"{run}/state")
     as_of = "2025-10-15 00:00:00"
     rollups.expire_state(spark, f"{run}/state", f"{run}/kept", as_of)
-    got = sorted(tuple(r) for r in rollup.merge_state_exact(spark.read.parquet(f"{run}/kept")).collect())
+    got = sorted(tuple(r) for r in rollup.merge_state_users(spark.read.parquet(f"{run}/kept")).collect())
     want = sorted(tuple(r) for r in expiry.expire_dates(rollup.daily_rollup(events), "event_date", as_of).collect())
     assert got == want and min(r[0] for r in got) == dt.date(2025, 4, 19)
 

@@ -57,11 +57,11 @@ def test_rollup_stream_equals_batch_and_restart_adds_nothing(spark, events):
 
 def test_replayed_batch_replaces_its_partials(spark, events):
     path = new_run_dir(spark, "test_replay")
-    state = rollup.rollup_state_exact(events)
+    state = rollup.rollup_state_users(events)
     write_batch(state, path, 0)
     write_batch(state, path, 0)
     want = sorted(tuple(r) for r in rollup.daily_rollup(events).collect())
-    assert sorted(tuple(r) for r in rollup.merge_state_exact(spark.read.parquet(path)).collect()) == want
+    assert sorted(tuple(r) for r in rollup.merge_state_users(spark.read.parquet(path)).collect()) == want
 
 
 @pytest.mark.parametrize("reverse", [False, True])
@@ -220,7 +220,7 @@ def test_batch_replayed_after_a_failure_replaces_its_output(spark, events, odd_d
         return spark.readStream.schema(SCHEMAS["user_events"]).parquet(f"{run}/landing")
 
     def write_then_fail(df, batch_id):
-        write_batch(rollup.rollup_state_exact(df), f"{run}/state", batch_id)
+        write_batch(rollup.rollup_state_users(df), f"{run}/state", batch_id)
         raise RuntimeError("stopped after writing, before the batch was committed")
 
     with pytest.raises(Exception):

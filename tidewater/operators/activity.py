@@ -71,7 +71,7 @@ def account_profiles(accounts: DataFrame, events: DataFrame, docs: DataFrame) ->
 
 # DuckDB statements of the activity queries.
 TRAILING_ACTIVE_USERS_SQL = """
-WITH days AS (SELECT DISTINCT CAST(event_time AS DATE) AS day, user_id FROM user_events WHERE event_time IS NOT NULL)
+WITH days AS (SELECT DISTINCT CAST(timezone('UTC', event_time) AS DATE) AS day, user_id FROM user_events WHERE event_time IS NOT NULL)
 SELECT d.day AS event_date,
        (SELECT count(DISTINCT user_id) FROM days o WHERE o.day BETWEEN d.day - 6 AND d.day) AS active_7_days,
        (SELECT count(DISTINCT user_id) FROM days o WHERE o.day BETWEEN d.day - 29 AND d.day) AS active_30_days
@@ -86,7 +86,7 @@ UNION ALL SELECT id, role FROM app_users WHERE id NOT IN (SELECT id FROM app_use
 
 ACCOUNT_PROFILES_SQL = f"""
 WITH a AS ({_ACCOUNTS}),
-e AS (SELECT user_id, min(CAST(event_time AS DATE)) AS first_date, max(event_time) AS last_event,
+e AS (SELECT user_id, min(CAST(timezone('UTC', event_time) AS DATE)) AS first_date, max(event_time) AS last_event,
              CAST(coalesce(sum(points_spent), 0) AS BIGINT) AS points, count(*) AS actions
       FROM user_events WHERE event_time IS NOT NULL GROUP BY user_id),
 d AS (SELECT user_id, min(user_info.registration_date) AS registered, max(event_time) AS last_event

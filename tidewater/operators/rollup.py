@@ -5,21 +5,16 @@ The rollup gives, per (event_date, event_type): distinct users, points spent and
 
 Two kinds of partial state can be stored and merged later without the raw rows:
 
-* exact - per key, an array of (bucket, bitmap) pairs from ``bitmap_construct_agg``; each bucket
-  covers 32,768 consecutive user ids in 4 KiB, so dense id ranges cost about one bit per id. Ids
-  above 2^32 are kept without loss. The union of the bitmaps is exact.
+* users - one row per (batch, day, type, user) with that user's partial points and actions; exact,
+  and no row grows with the number of users.
 * sketch - per key, one HyperLogLog sketch of fixed size (``hll_sketch_agg`` with ``lg_k``).
   With the default lg_k of 14 the relative standard error is about 0.8%.
 
-* rows - one row per (batch, day, type, user) with that user's partial points and actions; exact
-  for any id distribution (sparse random ids included), at about one stored row per distinct
-  user per key and batch.
-
-All keep exact point sums and row counts. A state row may carry a ``batch_id`` so that replays
+Both keep exact point sums and row counts. A state row may carry a ``batch_id`` so that replays
 replace their own rows and compaction can record the highest batch folded in.
 
 Every aggregate here is computed partially on the map side before the shuffle, so one very
-active account adds only its own (key, bucket) state, never its raw rows, to a single task.
+active account adds only its own row per key, never its raw rows, to a single task.
 """
 
 from __future__ import annotations
@@ -30,6 +25,7 @@ from pyspark.sql import functions as F
 KEYS = ["event_date", "event_type"]
 ROLLUP_COLUMNS = ["event_date", "event_type", "unique_users", "total_points", "total_actions"]
 DEFAULT_LG_K = 14
+USER_STATE_SCHEMA = "batch_id long, event_date date, event_type string, user_id long, points long, actions long"
 
 
 def dated_events(events: DataFrame) -> DataFrame:
@@ -71,31 +67,6 @@ def _batch_keys(df: DataFrame) -> list[str]:
     return (["batch_id"] if "batch_id" in df.columns else []) + KEYS
 
 
-def rollup_state_exact(events: DataFrame) -> DataFrame:
-    """Exact partial state: (batch_id?, event_date, event_type, user_buckets, total_points, total_actions).
-
-    ``user_buckets`` is an array of (bucket, bitmap) structs, one per 32,768-id bucket that
-    holds a user of the group. An optional ``batch_id`` column on the input is kept as a key.
-    """
-    e = dated_events(events)
-    keys = _batch_keys(e)
-    per_bucket = (
-        e.withColumn("bucket", F.bitmap_bucket_number("user_id"))
-        .withColumn("position", F.bitmap_bit_position("user_id"))
-        .groupBy(*keys, "bucket")
-        .agg(
-            F.bitmap_construct_agg("position").alias("bitmap"),
-            F.coalesce(F.sum("points_spent"), F.lit(0)).cast("long").alias("points"),
-            F.count(F.lit(1)).alias("actions"),
-        )
-    )
-    return per_bucket.groupBy(*keys).agg(
-        F.collect_list(F.struct("bucket", "bitmap")).alias("user_buckets"),
-        F.sum("points").cast("long").alias("total_points"),
-        F.sum("actions").cast("long").alias("total_actions"),
-    )
-
-
 def rollup_state_sketch(events: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Fixed-size partial state: (batch_id?, event_date, event_type, user_sketch, total_points, total_actions)."""
     e = dated_events(events)
@@ -106,7 +77,7 @@ def rollup_state_sketch(events: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFram
     )
 
 
-def rollup_state_rows(events: DataFrame) -> DataFrame:
+def rollup_state_users(events: DataFrame) -> DataFrame:
     """Per-user partial state: (batch_id?, event_date, event_type, user_id, points, actions)."""
     e = dated_events(events)
     return e.groupBy(*_batch_keys(e), "user_id").agg(
@@ -115,7 +86,7 @@ def rollup_state_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_state_rows(state: DataFrame) -> DataFrame:
+def merge_state_users(state: DataFrame) -> DataFrame:
     """Final rollup from per-user partial state: distinct users across batches, summed measures."""
     return (
         state.groupBy(*KEYS)
@@ -128,42 +99,6 @@ def merge_state_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def _fold_exact(state: DataFrame, keys: list[str]) -> DataFrame:
-    """Union the bitmaps and add the sums of exact state rows per ``keys``; still exact state."""
-    sums = state.groupBy(*keys).agg(
-        F.sum("total_points").cast("long").alias("total_points"),
-        F.sum("total_actions").cast("long").alias("total_actions"),
-    )
-    buckets = (
-        state.select(*keys, F.explode("user_buckets").alias("b"))
-        .groupBy(*keys, F.col("b.bucket").alias("bucket"))
-        .agg(F.bitmap_or_agg("b.bitmap").alias("bitmap"))
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("bucket", "bitmap")).alias("user_buckets"))
-    )
-    return sums.join(buckets, keys, "left").select(*keys, "user_buckets", "total_points", "total_actions")
-
-
-def merge_state_exact(state: DataFrame) -> DataFrame:
-    """Final rollup from exact partial state: distinct users are the size of the bitmap union."""
-    sums = state.groupBy(*KEYS).agg(
-        F.sum("total_points").cast("long").alias("total_points"),
-        F.sum("total_actions").cast("long").alias("total_actions"),
-    )
-    users = (
-        state.select(*KEYS, F.explode("user_buckets").alias("b"))
-        .groupBy(*KEYS, F.col("b.bucket").alias("bucket"))
-        .agg(F.bitmap_count(F.bitmap_or_agg("b.bitmap")).alias("n"))
-        .groupBy(*KEYS)
-        .agg(F.sum("n").cast("long").alias("unique_users"))
-    )
-    return (
-        sums.join(users, KEYS, "left")
-        .withColumn("unique_users", F.coalesce("unique_users", F.lit(0)).cast("long"))
-        .select(*ROLLUP_COLUMNS)
-    )
-
-
 def daily_active_users(state: DataFrame) -> DataFrame:
     """Distinct users per event_date over all event types, from per-user state alone.
 
@@ -190,13 +125,13 @@ def highest_batch(state: DataFrame) -> int | None:
     return state.agg(F.max("batch_id")).first()[0]
 
 
-def compact_state_exact(state: DataFrame, folded_upto: int | None) -> DataFrame:
-    """Fold exact state rows into one row per (event_date, event_type).
+def compact_state_users(state: DataFrame, folded_upto: int | None) -> DataFrame:
+    """Fold per-user state into one row per (event_date, event_type, user_id).
 
     Every row records ``batch_id`` = ``folded_upto``, the highest batch folded into it, so a
     later merge skips partials at or below it and a replayed batch is not counted twice.
     """
-    folded = _fold_exact(state, KEYS)
+    folded = state.groupBy(*KEYS, "user_id").agg(F.sum("points").alias("points"), F.sum("actions").alias("actions"))
     return folded.select(F.lit(folded_upto).cast("long").alias("batch_id"), *folded.columns)
 
 
@@ -208,6 +143,17 @@ def live_state(compacted: DataFrame | None, partials: DataFrame, folded_upto: in
     return compacted.unionByName(newer.select(*compacted.columns))
 
 
+def login_rollup(logins: DataFrame) -> DataFrame:
+    """Distinct usernames and rows per UTC day and event type of the login outbox; rows without a time are ignored."""
+    dated = logins.where(F.col("event_time").isNotNull()).withColumn("event_date", F.to_date("event_time"))
+    return dated.groupBy(*KEYS).agg(F.count_distinct("username").alias("unique_usernames"), F.count("*").alias("total_actions"))
+
+
+LOGIN_ROLLUP_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, event_type, count(DISTINCT username) AS unique_usernames, count(*) AS total_actions
+FROM user_logins WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
 # DuckDB statement of the exact daily rollup, used to check every exact rollup variant.
 DAILY_ROLLUP_SQL = """
 SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date,

@@ -84,9 +84,16 @@ def catalog_edit_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*catalog.PRODUCT_COLUMNS, "stock")
 
 
-def clustered_write(df: DataFrame, path: str, column: str = "name", max_records_per_file: int = 0) -> str:
-    """Write ``df`` range-clustered and sorted by ``column`` so name filters skip most files and row groups."""
-    writer = catalog.cluster_by(df, column).write.mode("overwrite")
+def clustered_write(df: DataFrame, path: str, column: str = "name", max_records_per_file: int = 0, lookup_columns: tuple[str, ...] = ("_id",)) -> str:
+    """Write ``df`` range-clustered and sorted by ``column`` so name filters skip most files and row groups.
+
+    ``lookup_columns`` are those that the order doesn't serve: each row group has a Bloom filter of their
+    values, by which a search for one value skips nearly all groups without it.
+    """
+    writer = catalog.cluster_by(df, column).write.mode("overwrite").option("parquet.bloom.filter.adaptive.enabled", "true")
+    for lookup in lookup_columns:
+        # A column that is all in a dictionary has no Bloom filter.
+        writer = writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true").option(f"parquet.enable.dictionary#{lookup}", "false")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)

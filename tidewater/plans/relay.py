@@ -19,7 +19,7 @@ from tidewater.operators import outbox as ops
 from tidewater.plans import outbox, storage
 from tidewater.session import new_run_dir
 from tidewater.sources import topics
-from tidewater.sources.tables import SCHEMAS
+from tidewater.sources.tables import SCHEMAS, read_table, stream_table
 from tidewater.streaming import consumers
 from tidewater.streaming.common import run_available, write_batch
 
@@ -38,7 +38,7 @@ class LoginRelay:
         outbox.load_outbox(self.spark, logins, self.path("loaded"), self.path("load-rejects"))
 
     def land(self, messages: DataFrame) -> None:
-        """Land what the stream ``messages`` of the ingest topic has now; ids follow those of the loaded rows."""
+        """Land what the ingest topic has now in the stream ``messages``; ids follow those of the loaded rows."""
         highest = outbox.read_outbox(self.spark, self.path("loaded")).agg(F.max("id")).first()[0]
         consumers.ingest_logins(self.spark, messages, self.path("landed"), self.path("rejects"), self.path("checkpoints/land"), highest or 0)
 
@@ -72,7 +72,7 @@ class LoginRelay:
 def relay_logins_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send old unsent logins and those that the ingest topic brings to the replica; returns the replica."""
     relay = LoginRelay(spark, new_run_dir(spark, "login_relay"))
-    relay.load(outbox.read_table(spark, data_dir, "user_logins"))
-    relay.land(outbox.recorded_topic(spark, data_dir, msg.INGEST_TOPIC))
+    relay.load(read_table(spark, data_dir, "user_logins"))
+    relay.land(stream_table(spark, data_dir, "topic_messages"))
     relay.send()
     return relay.replica()
