@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import retention, rollup
@@ -291,15 +292,37 @@ def test_rollup_with_every_day_expired_is_empty(spark, odd_dir):
     assert kept.columns == rollup.ROLLUP_COLUMNS and kept.count() == 0
 
 
-def test_batches_offered_again_add_nothing(spark):
+def test_batches_offered_again_add_nothing(spark, monkeypatch):
     day = dt.datetime(2025, 4, 2, 8)
     raw = spark.createDataFrame([(i, "login", None, day - dt.timedelta(days=i % 3), day) for i in range(1, 13)], "user_id long, event_type string, points_spent long, event_time timestamp, ingested_at timestamp")
     raw = raw.select(*SCHEMAS["user_events"].fieldNames())
     offers = raw.withColumn("batch_id", F.col("user_id") % 2).crossJoin(spark.range(2).withColumnRenamed("id", "offer"))
     run = new_run_dir(spark, "test_append")
-    paths = (f"{run}/store", f"{run}/rejects", f"{run}/ledger")
+    paths = (f"{run}/store", f"{run}/rejects")
     assert event_store.append_batches(spark, offers.where("batch_id = 0"), *paths) == 1
+
+    def stopped(*args, write=event_store.storage.append_rows):
+        if "_appended" in args[1]:
+            raise RuntimeError("stopped for the test")
+        return write(*args)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(event_store.storage, "append_rows", stopped)
+        event_store.append_batches(spark, offers, *paths)
+    assert event_store.read_store(spark, paths[0]).count() == 6
     assert event_store.append_batches(spark, offers, *paths) == 1
     assert event_store.append_batches(spark, offers, *paths) == 0
-    assert sorted(r.user_id for r in event_store.read_store(spark, paths[0]).collect()) == list(range(1, 13))
-    assert sorted((r.batch_id, r.rows) for r in spark.read.parquet(paths[2]).collect()) == [(0, 6), (1, 6)]
+    stored = event_store.read_store(spark, paths[0])
+    assert sorted(r.user_id for r in stored.collect()) == list(range(1, 13))
+    assert sorted((r.batch_id, r.rows) for r in event_store.appended_batches(spark, paths[0]).collect()) == [(0, 6), (1, 6)]
+    files = lambda rows: {r.f for r in rows.select(F.input_file_name().alias("f")).collect()}
+    one_day = files(stored.where("event_date = DATE'2025-04-01'"))
+    assert len(one_day) == 2 and all("event_date=2025-04-01" in f for f in one_day) and len(files(stored)) == 6
+
+
+def test_batches_are_appended_to_a_loaded_store(spark, odd_dir):
+    run, raw = new_run_dir(spark, "test_append_loaded"), spark.read.parquet(f"{odd_dir}/user_events.parquet")
+    loaded = event_store.load_events(spark, raw, f"{run}/store", f"{run}/rejects").count()
+    more = raw.selectExpr("*", "1L AS batch_id", "0 AS offer")
+    assert event_store.append_batches(spark, more, f"{run}/store", f"{run}/more-rejects") == 1
+    assert event_store.read_store(spark, f"{run}/store").count() == 2 * loaded

@@ -1,9 +1,9 @@
 """The event store: a date-partitioned Parquet table of validated raw activity.
 
-A loaded store lies in ``event_date=YYYY-MM-DD`` folders, rows sorted by event_type and
-event_time inside each file, so date filters prune partitions and type/time filters skip row
-groups by their min/max statistics. A store that grows by batches lies in ``batch_id=N`` folders
-instead, so that late rows add no folder per date; its files are sorted by date first.
+A store lies in ``event_date=YYYY-MM-DD`` folders, rows sorted by event_type and event_time inside
+each file, so date filters prune partitions and type/time filters skip row groups by their min/max
+statistics. Within a date, every load or append has a folder of its own. The list of finished appends,
+``_appended`` in the store's folder, tells which of them count: what a stopped append left is never read.
 
 Writes are range-partitioned on (event_date, event_type, event_time) before the write: each task
 then holds a contiguous slice, writes one or two date folders instead of one file per date,
@@ -13,10 +13,11 @@ and a busy day is split over several tasks by the range sampler rather than land
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tidewater.operators import events as event_ops
 from tidewater.operators import expiry
@@ -26,6 +27,9 @@ from tidewater.sources.tables import SCHEMAS, read_table
 
 DEFAULT_AS_OF = "2025-07-01 00:00:00"
 STORE_SORT = ["event_date", "event_type", "event_time"]
+PARTITIONS = ["event_date", "append_id"]
+LOADED = "load"  # stands for the append of a store that was written as a whole
+APPENDED_SCHEMA = "batch_id long, rows long, append_id string, appended_at timestamp"
 
 
 def _clustered(df: DataFrame) -> DataFrame:
@@ -39,14 +43,25 @@ def load_events(spark: SparkSession, raw: DataFrame, store_path: str, quarantine
     """
     valid, rejected = event_ops.split_valid(raw)
     storage.write_snapshot(rejected, quarantine_path)
-    storage.write_snapshot(_clustered(valid), store_path, partition_by=["event_date"], sort_within=STORE_SORT)
+    storage.write_snapshot(_clustered(valid).withColumn("append_id", F.lit(LOADED)), store_path, PARTITIONS, STORE_SORT)
     return read_store(spark, store_path)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored rows of an event store, with event_date."""
-    schema = StructType([*SCHEMAS["user_events"].fields, StructField("event_date", DateType())])
-    return storage.read_or_empty(spark, store_path, schema).select(*event_ops.STORE_COLUMNS)
+    """The stored rows of an event store, with event_date.
+
+    The driver reads the ids of finished appends, one for each call of ``append_batches``. A table
+    that only has date folders can be read too.
+    """
+    schema = StructType([*SCHEMAS["user_events"].fields, StructField("event_date", DateType()), StructField("append_id", StringType())])
+    finished = [x.append_id for x in appended_batches(spark, store_path).select("append_id").distinct().collect()]
+    rows = storage.read_or_empty(spark, store_path, schema)
+    return rows.where(F.col("append_id").isNull() | F.col("append_id").isin(LOADED, *finished)).select(*event_ops.STORE_COLUMNS)
+
+
+def appended_batches(spark: SparkSession, store_path: str) -> DataFrame:
+    """The batches that finished appends have added to a store: APPENDED_SCHEMA."""
+    return storage.read_or_empty(spark, f"{store_path}/_appended", APPENDED_SCHEMA)
 
 
 def load_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,37 +71,38 @@ def load_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_events(spark, raw, f"{run}/store", f"{run}/quarantine")
 
 
-def new_batches(spark: SparkSession, offered: DataFrame, ledger_path: str) -> DataFrame:
-    """``batch_id``, its first ``offer`` and number of rows, for each offered batch that the ledger lacks."""
+def new_batches(offered: DataFrame, appended: DataFrame) -> DataFrame:
+    """``batch_id``, its first ``offer`` and number of rows, for each offered batch not yet ``appended``."""
     first = offered.groupBy("batch_id", "offer").agg(F.count(F.lit(1)).alias("rows"))
     first = first.groupBy("batch_id").agg(F.min(F.struct("offer", "rows")).alias("first")).select("batch_id", "first.*")
-    done = storage.read_existing(spark, ledger_path)
-    return first if done is None else first.join(done, "batch_id", "left_anti")
+    return first.join(appended, "batch_id", "left_anti")
 
 
-def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, quarantine_path: str, ledger_path: str) -> int:
+def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, quarantine_path: str) -> int:
     """Append offered batches of raw rows to the store, each batch at most once.
 
     ``offered`` holds raw rows with ``batch_id`` and ``offer`` (the attempt number; the same
-    batch may be offered more than once). Batches already in the ledger are skipped; of a batch
-    offered several times in one call only its first offer is used. Data is written before the
-    ledger, into batch partitions with dynamic overwrite, so a crash between the two writes is
-    repaired by the retry rewriting the same partitions.
+    batch may be offered more than once). Batches that the store has are skipped; of a batch
+    offered several times in one call only its first offer is used. Rows are written before the
+    batches are listed as appended, so after a stop between the two a retry writes them again, and only
+    the retry's files count. An append adds a file or two to each date that it has rows for.
 
     The batches to add are chosen in a table with one row per batch. It is held and counted first,
     so Spark knows its size and joins the raw rows to it in place as long as it is small.
 
     Returns the number of batches added by this call.
     """
-    chosen = new_batches(spark, offered, ledger_path).persist()
+    chosen = new_batches(offered, appended_batches(spark, store_path)).persist()
     try:
         added = chosen.count()
         if added:
             valid, rejected = event_ops.split_valid(offered.join(chosen, ["batch_id", "offer"], "left_semi").drop("offer"))
             storage.overwrite_partitions(rejected.repartitionByRange("batch_id", "ingested_at"), quarantine_path, ["batch_id"])
-            order = ["batch_id", *STORE_SORT]
-            storage.overwrite_partitions(valid.repartitionByRange(*order), store_path, ["batch_id"], sort_within=order)
-            storage.append_rows(chosen.select("batch_id", "rows", F.current_timestamp().alias("appended_at")), ledger_path)
+            append_id = F.lit(uuid4().hex).alias("append_id")
+            rows = _clustered(valid.select(*event_ops.STORE_COLUMNS, append_id)).sortWithinPartitions(*STORE_SORT)
+            storage.append_rows(rows, store_path, PARTITIONS)
+            done = chosen.select("batch_id", "rows", append_id, F.current_timestamp().alias("appended_at"))
+            storage.append_rows(done, f"{store_path}/_appended")
     finally:
         chosen.unpersist()
     return added
@@ -102,7 +118,7 @@ def expire_store(spark: SparkSession, store_path: str, out_path: str, as_of: str
     store = read_store(spark, store_path)
     live = store.where(F.col("event_date").isNull() | (F.col("event_date") >= F.lit(cutoff)))
     kept = expiry.expire_rows(live, "event_time", as_of, days)
-    storage.write_snapshot(_clustered(kept), out_path, partition_by=["event_date"], sort_within=STORE_SORT)
+    storage.write_snapshot(_clustered(kept).withColumn("append_id", F.lit(LOADED)), out_path, PARTITIONS, STORE_SORT)
     return out_path
 
 
