@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm import benchmark_overlap, phrases, ranked_search
@@ -122,6 +123,23 @@ def test_phrases_equal_a_count_of_all(spark, tables, odd_dir):
         assert got and got == plain_phrases([(r.text, r.lang) for r in df.collect()], least, 40)
 
 
+def test_a_phrase_is_counted_if_another_had_set_the_bit_of_its_part():
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array(["one two three"]), pa.array([0])], ["lang", "text", "row"])
+    words = next(phrases._chunks(iter([batch])))[0]
+    _, single = phrases._longer(words, words, 1)
+    _, pairs = phrases._longer(single, words, 2)
+    _, whole = phrases._longer(pairs, words, 3)
+
+    def shared(keys):
+        table, at = np.zeros(phrases.BITS // 8, np.uint8), np.array(keys) >> np.uint64(2) & np.uint64(phrases.BITS - 1)
+        np.bitwise_or.at(table, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+        return type("Shared", (), {"value": phrases._packed(table)})
+
+    count = phrases._count(shared([*single[:3], *pairs[:2]]), shared([*single[1:3], *pairs[:2]]), False)
+    found = {row["key"]: row["n"] for out in count(iter([batch])) for row in out.to_pylist()}
+    assert found == {int(pairs[0].view(np.int64)): 1, int(whole[0].view(np.int64)): 1}
+
+
 def plain_ranking(docs, items):
     held = [(i, Counter(TERM.findall(lowered(t)))) for i, t in docs]
     held = [(i, c, sum(c.values())) for i, c in held if c]

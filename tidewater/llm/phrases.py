@@ -7,7 +7,8 @@ while the words still are, and no length waits for a cycle of its own.
 
 Which phrases have reached the threshold is told to the tasks as a table of bits of fixed size. Two
 phrases may share a bit. That only counts a phrase early: each shard counts a phrase on the first
-visit at which its parts' bits are set, and bits are never cleared, so every count stays exact.
+visit at which the bits of all shorter phrases in it are set, and bits are never cleared, so every
+count stays exact.
 Words and phrases are compared by 62-bit hashes that include the language.
 """
 
@@ -113,7 +114,7 @@ def _unpacked(table: Broadcast) -> np.ndarray:
 
 
 def _set_bits(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys >> np.uint64(2) & np.uint64(BITS - 1)
+    at = keys >> np.uint64(2) & np.uint64(8 * len(table) - 1)
     return table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
@@ -154,7 +155,7 @@ def _longer(keys: np.ndarray, words: np.ndarray, length: int) -> tuple[np.ndarra
 
 
 def _count(now: Broadcast, before: Broadcast, first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the phrases whose parts' bits are set ``now`` and weren't ``before``; words on the ``first`` visit."""
+    """Count the phrases of which all parts' bits are set ``now`` and weren't ``before``; words on the ``first`` visit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latest, earlier = _unpacked(now), _unpacked(before)
@@ -163,15 +164,16 @@ def _count(now: Broadcast, before: Broadcast, first: bool) -> Callable[[Iterator
             whole, keys = _longer(words, words, 1)
             if first:
                 yield _totals(keys[whole], rows[whole])
+            active = keys > 0
+            known = active & (not first)  # nothing was set before the first visits
             for length in range(2, LONGEST + 1):
-                active = _set_bits(latest, keys)
-                known = np.zeros(len(keys), bool) if first else active & _set_bits(earlier, keys)  # nothing was set before the first visits
+                active &= _set_bits(latest, keys)
+                known &= _set_bits(earlier, keys)
                 active[:-1] &= active[1:]
                 known[:-1] &= known[1:]
                 whole, keys = _longer(keys, words, length)
                 new = np.flatnonzero(whole & active & ~known)
                 yield _totals(keys[new], rows[new])
-                keys = np.where(active, keys, np.uint64(0))  # without active parts, no longer phrase can be
 
     return run
 
