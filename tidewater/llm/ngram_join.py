@@ -1,10 +1,12 @@
 """Exact Jaccard join of documents on word shingles, with index lists that skip by set relations.
 
 Two documents link when their shingle sets overlap by ``percent`` of their union or more. Equal
-sets count once; most are merged before the index is shuffled. Sets with such an overlap share a
-token among the first few of each set under any fixed order of shingles, so only those enter the
-index. The order puts the most widespread shingles last, so that passages which many documents
-share make few long lists.
+sets count once; most are merged before the index is shuffled. Sets with such an overlap share
+SHARED tokens among the first few of each set under any fixed order of shingles, so only those enter
+the index, and pairs found in fewer lists are dropped before their sets are read. Otherwise each set
+would soon be compared, since in a large collection it has some common phrase that another has too.
+The order puts the most widespread shingles last, so that passages which many documents share make
+few long lists.
 
 A list is sorted by set size. A set skips the rest of its list from the first set that is too
 large, and the sets whose place in the order leaves too little overlap. Each list first compares
@@ -31,6 +33,7 @@ from tidewater.llm.workspace import Workspace
 
 WIDESPREAD = 500_000  # at most so many shingles are ranked by their frequency
 LEAST_WIDESPREAD = 8  # documents that hold a ranked shingle
+SHARED = 3  # index lists in which two similar sets meet, or as many as the shingles that they must share
 PIVOTS = 8, 64  # sets of a list that others are compared with, at first and then across components
 BROADCAST_IDS = 2_000_000
 _CHUNK = 1_000_000  # pairs gathered at once
@@ -40,6 +43,7 @@ KEYS = "id long, set_key long, n_shingles long"
 SETS = "id long, set_key long, n_shingles long, shingles binary, sketch binary"
 ENTRIES = "token long, n long, set_key long, id long, place long"
 PAIRS = "a long, b long"
+MEETINGS = "a long, b long, met long, least long"
 SLOTS = "part long, slots binary, counts binary"
 
 
@@ -64,8 +68,9 @@ def similar_documents(
 
     marked, links = lists.withColumn("root", F.col("id")), None
     for name, pivots in (("pivots", PIVOTS[0]), ("more-pivots", PIVOTS[1]), ("others", None)):
-        pairs = _by_token(marked).mapInArrow(partial(_list_pairs, percent=percent, pivots=pivots), PAIRS)
-        found = _linked(pairs, sets, percent, work, name)
+        pairs = _by_token(marked).mapInArrow(partial(_list_pairs, percent=percent, pivots=pivots), MEETINGS)
+        pairs = pairs.groupBy("a", "b").agg(F.sum("met").alias("met"), F.min("least").alias("least")).where("met >= least")
+        found = _linked(pairs.select("a", "b"), sets, percent, work, name)
         roots = connected_components(links.union(found) if links else found, work, f"{name}-components")
         links = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
         marked = lists.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -232,7 +237,7 @@ def _index_entries(
             if not part.num_rows:
                 continue
             sizes = part.column("n_shingles").to_numpy()
-            used = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+            used = np.minimum(sizes, sizes - -(-percent * sizes // 100) + SHARED)
             firsts = []
             for got, n in zip(_arrays(part), used.tolist()):
                 head = got[:n]
@@ -284,31 +289,43 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _list_pairs(batches: Iterator[pa.RecordBatch], percent: int, pivots: int | None) -> Iterator[pa.RecordBatch]:
-    """Distinct pairs that may be similar: across components, with some pivots of each list or among all."""
+    """Pairs that may be similar, across components, with some pivots of each list or among all.
+
+    ``met`` counts the lists that hold both sets, ``least`` those in which they meet if they are similar.
+    """
     for x in _whole_lists(batches):
         held: list[np.ndarray] = []
         for i, j in _pivot_pairs(x, pivots) if pivots else _across_pairs(x, percent):
-            i, j = _possible(x, i, j, percent)
-            held.append(np.stack([np.minimum(x["id"][i], x["id"][j]), np.maximum(x["id"][i], x["id"][j])], 1))
+            i, j, least = _possible(x, i, j, percent)
+            held.append(np.stack([np.minimum(x["id"][i], x["id"][j]), np.maximum(x["id"][i], x["id"][j]), np.ones_like(i), least], 1))
             if sum(map(len, held)) > _CHUNK:
-                held = [_distinct(held)]
+                held = [_summed(held)]
         if held:
-            pairs = _distinct(held)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in _summed(held).T], ["a", "b", "met", "least"])
 
 
-def _distinct(pairs: list[np.ndarray]) -> np.ndarray:
+def _summed(pairs: list[np.ndarray]) -> np.ndarray:
+    """One row for each pair, with the sum of ``met`` and the smallest ``least``."""
     both = np.concatenate(pairs)
-    both = both[np.lexsort((both[:, 1], both[:, 0]))]
-    return both[np.append(True, (both[1:] != both[:-1]).any(1))] if len(both) else both
+    if not len(both):
+        return both
+    both = both[np.lexsort((both[:, 3], both[:, 1], both[:, 0]))]
+    first = np.flatnonzero(np.append(True, (both[1:, :2] != both[:-1, :2]).any(1)))
+    met = np.add.reduceat(both[:, 2], first)
+    both = both[first]
+    both[:, 2] = met
+    return both
 
 
-def _possible(x: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keep the pairs whose sizes and places in the order leave room for the overlap."""
+def _possible(x: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep the pairs whose sizes and places in the order leave room for the overlap; the lists in which they must meet.
+
+    Up to SHARED - 1 shingles of the overlap may come before this one.
+    """
     a, b = x["n"][i], x["n"][j]
     need = -(-percent * (a + b) // (100 + percent))
-    keep = np.minimum(a - x["place"][i], b - x["place"][j]) >= need
-    return i[keep], j[keep]
+    keep = np.minimum(a - x["place"][i], b - x["place"][j]) > need - SHARED
+    return i[keep], j[keep], np.minimum(need, SHARED)[keep]
 
 
 def _pivot_pairs(x: dict[str, np.ndarray], pivots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -347,7 +364,7 @@ def _across_pairs(x: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.n
 
 def _linked(pairs: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, work: Workspace, name: str) -> DataFrame:
     """The ``pairs`` of ids whose sets are similar, compared in full after their sketches."""
-    pairs = work.save(pairs.distinct(), f"{name}-pairs")
+    pairs = work.save(pairs, f"{name}-pairs")
     ids = work.save(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), f"{name}-ids")
     n_ids = ids.count()
     used = work.save(sets(F.broadcast(ids) if n_ids <= BROADCAST_IDS else ids), f"{name}-sets")
