@@ -38,6 +38,7 @@ PIVOTS = 8, 64  # sets of a list that others are compared with, at first and the
 BROADCAST_IDS = 2_000_000
 _CHUNK = 1_000_000  # pairs gathered at once
 _COUNTED = 1_000_000  # shingles counted at once
+_TEXTS = 500  # texts read at once
 
 KEYS = "id long, set_key long, n_shingles long"
 SETS = "id long, set_key long, n_shingles long, shingles binary, sketch binary"
@@ -123,7 +124,7 @@ def _read_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         [("id", pa.int64()), ("set_key", pa.int64()), ("n_shingles", pa.int64())]
         + [("shingles", pa.binary())]
     )
-    for batch in batches:
+    for batch in (whole.slice(at, _TEXTS) for whole in batches for at in range(0, whole.num_rows, _TEXTS)):
         rows, held, at = [], 0, 0
         for got in shingle_sets(batch.column(1), size):
             rows.append(got)
@@ -178,7 +179,10 @@ def _slot_counts(batches: Iterator[pa.RecordBatch], bits: int, parts: int) -> It
     size = 0
 
     def counted() -> pa.RecordBatch:
-        slots = np.sort(np.concatenate(held) >> np.uint64(64 - bits))
+        slots = np.concatenate(held)
+        held.clear()
+        slots >>= np.uint64(64 - bits)
+        slots.sort()
         first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1]))
         counts, slots = np.diff(np.append(first, len(slots))), slots[first]
         cuts = np.searchsorted(slots, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << bits) // parts))
