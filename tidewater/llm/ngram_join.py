@@ -12,8 +12,10 @@ A list is sorted by set size. A set skips the rest of its list from the first se
 large, and the sets whose place in the order leaves too little overlap. Each list first compares
 its members with a few pivots only, those with the smallest keys, so that lists of the same sets agree.
 Members that a pivot links already lie in one component, so the next pass derives their answer
-from the pivot's: it compares more pivots, and the last pass all sets, across components only. That finds
-every component without listing the pairs within groups of copies.
+from the pivot's: it compares more pivots, across components only. Lists with no more sets than pivots
+are then done. In longer ones, the sets outside the largest component are compared with all others, by
+blocks that hold whole sets, so that only links leave a task. That finds every component without listing
+the pairs within groups of copies or near copies.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -36,6 +38,7 @@ LEAST_WIDESPREAD = 8  # documents that hold a ranked shingle
 SHARED = 3  # index lists in which two similar sets meet, or as many as the shingles that they must share
 PIVOTS = 8, 64  # sets of a list that others are compared with, at first and then across components
 BROADCAST_IDS = 2_000_000
+BLOCK = 1_000_000  # shingles of a long list that are compared with as many others at once
 _CHUNK = 1_000_000  # pairs gathered at once
 _COUNTED = 1_000_000  # shingles counted at once
 _TEXTS = 500  # texts read at once
@@ -68,16 +71,22 @@ def similar_documents(
         return texts.join(ids, "id").mapInArrow(lambda rows: _sketched(read(rows)), SETS)
 
     marked, links = lists.withColumn("root", F.col("id")), None
-    for name, pivots in (("pivots", PIVOTS[0]), ("more-pivots", PIVOTS[1]), ("others", None)):
+    for name, pivots in (("pivots", PIVOTS[0]), ("more-pivots", PIVOTS[1])):
         pairs = _by_token(marked).mapInArrow(partial(_list_pairs, percent=percent, pivots=pivots), MEETINGS)
         pairs = pairs.groupBy("a", "b").agg(F.sum("met").alias("met"), F.min("least").alias("least")).where("met >= least")
         found = _linked(pairs.select("a", "b"), sets, percent, work, name)
         roots = connected_components(links.union(found) if links else found, work, f"{name}-components")
         links = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
         marked = lists.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    crowds = work.save(_crowds(marked, percent), "others-pairs")  # of a set and a list
+    ids = crowds.select("id").distinct()
+    if n_ids := ids.count():
+        used = sets(F.broadcast(ids) if n_ids <= BROADCAST_IDS else ids).select("id", "set_key", "shingles")
+        found = work.save(_crowd_links(crowds, used, percent), "others")
+        roots = connected_components(links.union(found), work, "others-components")
 
     out = work.save(_labelled(keys, roots).withColumnRenamed("id", id_col), "result")
-    work.remove("keys", "counts", "lists", "pivots", "more-pivots", "others")
+    work.remove("keys", "counts", "lists", "pivots", "more-pivots", "others-pairs", "others")
     return out
 
 
@@ -140,7 +149,7 @@ def _digest(shingles: np.ndarray) -> bytes:
     return blake2b(shingles, digest_size=8).digest()
 
 
-def _arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
+def _arrays(batch: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint64) for x in batch.column("shingles").to_pylist()]
 
 
@@ -292,14 +301,14 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(column[keep]) for column in x.values()], list(x))
 
 
-def _list_pairs(batches: Iterator[pa.RecordBatch], percent: int, pivots: int | None) -> Iterator[pa.RecordBatch]:
-    """Pairs that may be similar, across components, with some pivots of each list or among all.
+def _list_pairs(batches: Iterator[pa.RecordBatch], percent: int, pivots: int) -> Iterator[pa.RecordBatch]:
+    """Pairs that may be similar, across components, with some pivots of each list.
 
     ``met`` counts the lists that hold both sets, ``least`` those in which they meet if they are similar.
     """
     for x in _whole_lists(batches):
         held: list[np.ndarray] = []
-        for i, j in _pivot_pairs(x, pivots) if pivots else _across_pairs(x, percent):
+        for i, j in _pivot_pairs(x, pivots):
             i, j, least = _possible(x, i, j, percent)
             held.append(np.stack([np.minimum(x["id"][i], x["id"][j]), np.maximum(x["id"][i], x["id"][j]), np.ones_like(i), least], 1))
             if sum(map(len, held)) > _CHUNK:
@@ -349,18 +358,50 @@ def _pivot_pairs(x: dict[str, np.ndarray], pivots: int) -> Iterator[tuple[np.nda
         yield here[left], pivot[left]
 
 
-def _across_pairs(x: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each entry with the entry ``ahead`` places on, while one of its list is of a possible size."""
-    token, n, root = x["token"], x["n"], x["root"]
-    active, ahead = np.arange(len(token) - 1), 1
-    while len(active):
-        other = active + ahead
-        go_on = (token[active] == token[other]) & (percent * n[other] <= 100 * n[active])
-        active, other = active[go_on], other[go_on]
-        apart = root[active] != root[other]
-        yield active[apart], other[apart]
-        ahead += 1
-        active = active[active + ahead < len(token)]
+# ---- long lists
+
+
+def _crowds(marked: DataFrame, percent: int) -> DataFrame:
+    """Entries of the lists with more sets than pivots in which different components are left.
+
+    ``asks`` marks the sets outside the list's largest component; ``asking`` and ``held`` are the numbers of
+    blocks for those and for all. Sets with fewer lists than they must share with a similar one are left out.
+    """
+    of_list, of_set = Window.partitionBy("token"), Window.partitionBy("id", "set_key")
+    rows = marked.select("token", "id", "set_key", "n", "root", F.count("*").over(of_list).alias("sets"), F.mode("root").over(of_list).alias("largest"))
+    rows = rows.withColumn("asks", F.col("root") != F.col("largest"))
+    blocks = lambda n: F.ceil(F.sum(n).over(of_list) / BLOCK)
+    rows = rows.withColumns({"asking": blocks(F.when(F.col("asks"), F.col("n")).otherwise(0)), "held": blocks(F.col("n"))}).where("asking > 0")
+    rows = rows.withColumns({"lists": F.count("*").over(of_set), "shared": F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))})
+    return rows.where((F.col("lists") >= F.col("shared")) & (F.col("sets") > PIVOTS[-1] + 1)).select("token", "id", "set_key", "root", "asks", "asking", "held")
+
+
+def _crowd_links(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links across components, from each block of asking sets to each block of its list."""
+    block, every = (lambda n: F.pmod(F.xxhash64("id"), F.col(n))), (lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)))
+    asking = crowds.where("asks").select("token", "id", "set_key", "root", "asks", block("asking").alias("i"), every("held").alias("j"))
+    held = crowds.select("token", "id", "set_key", "root", F.lit(False).alias("asks"), every("asking").alias("i"), block("held").alias("j"))
+    dealt = asking.union(held).join(sets, ["id", "set_key"])
+    return dealt.groupBy("token", "i", "j").applyInArrow(lambda rows: _block_links(rows, percent), PAIRS)
+
+
+def _block_links(rows: pa.Table, percent: int) -> pa.Table:
+    """For each asking set, a link to every other component that has a similar set."""
+    ids, root, sets = rows["id"].to_numpy(), rows["root"].to_numpy().copy(), _arrays(rows)
+    n = np.array([len(x) for x in sets])
+    first = np.cumsum(n) - n
+    tokens, place = np.unique(np.concatenate(sets), return_inverse=True)
+    own, found = np.zeros(len(tokens), bool), []
+    for x in np.flatnonzero(rows["asks"].to_numpy()):
+        mine = place[first[x] : first[x] + n[x]]
+        own[mine] = True
+        shared = np.add.reduceat(own[place], first, dtype=np.int64)
+        own[mine] = False
+        near = np.flatnonzero((root != root[x]) & (100 * shared >= percent * (n + n[x] - shared)))
+        joined, at = np.unique(root[near], return_index=True)
+        found += [(ids[x], ids[y]) for y in near[at]]
+        root[np.isin(root, joined)] = root[x]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
 # ---- comparing sets
