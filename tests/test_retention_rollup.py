@@ -326,3 +326,24 @@ def test_batches_are_appended_to_a_loaded_store(spark, odd_dir):
     more = raw.selectExpr("*", "1L AS batch_id", "0 AS offer")
     assert event_store.append_batches(spark, more, f"{run}/store", f"{run}/more-rejects") == 1
     assert event_store.read_store(spark, f"{run}/store").count() == 2 * loaded
+
+
+def test_offered_rows_are_not_counted_again_after_the_store_is_written(spark):
+    day = dt.datetime(2025, 4, 2, 8)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def read(_):
+        reads.add(1)
+        return True
+
+    def offer(batch_id):
+        rows = [(user, "login", user % 3 - 1, day, day) for user in range(1, 11)]
+        return events_df(spark, rows).where(read.asNondeterministic()("user_id")).withColumns({"batch_id": F.lit(batch_id), "offer": F.lit(0)})
+
+    run = new_run_dir(spark, "test_append_reads")
+    paths = (f"{run}/store", f"{run}/rejects")
+    event_store.append_batches(spark, offer(0), *paths)
+    first = reads.value
+    assert event_store.append_batches(spark, offer(1), *paths) == 1
+    assert reads.value == 2 * first

append_event_batches: count offered rows once per append

Symptom: From the second append on, every offered row was read and counted a second time at the end of the append.
Evidence: The held list of new batches was computed from the store's own list of finished appends. Spark drops held data that reads from a folder when something is written there, so writing the rows threw the list away and the ledger write rebuilt it from the raw rows.
Fix: Hold only the row counts of the offered batches, which do not read the store, and compare them with the finished appends when needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 804 s, shuffle 1.17 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 12.39 -> 6.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3181 -> 2456 s, shuffle 6.98 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 74.58 -> 40.80 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 922 -> 815 s, shuffle 1.15 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 6.77 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -71,11 +71,15 @@ def load_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_events(spark, raw, f"{run}/store", f"{run}/quarantine")
 
 
-def new_batches(offered: DataFrame, appended: DataFrame) -> DataFrame:
-    """``batch_id``, its first ``offer`` and number of rows, for each offered batch not yet ``appended``."""
-    first = offered.groupBy("batch_id", "offer").agg(F.count(F.lit(1)).alias("rows"))
-    first = first.groupBy("batch_id").agg(F.min(F.struct("offer", "rows")).alias("first")).select("batch_id", "first.*")
-    return first.join(appended, "batch_id", "left_anti")
+def first_offers(offered: DataFrame) -> DataFrame:
+    """``batch_id``, its first ``offer`` and that offer's number of ``rows``, for each offered batch."""
+    offers = offered.groupBy("batch_id", "offer").agg(F.count(F.lit(1)).alias("rows"))
+    return offers.groupBy("batch_id").agg(F.min(F.struct("offer", "rows")).alias("first")).select("batch_id", "first.*")
+
+
+def new_batches(offers: DataFrame, appended: DataFrame) -> DataFrame:
+    """The rows of ``offers``, one for each offered batch, whose batch is not yet ``appended``."""
+    return offers.join(appended, "batch_id", "left_anti")
 
 
 def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, quarantine_path: str) -> int:
@@ -88,12 +92,14 @@ def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, qua
     the retry's files count. An append adds a file or two to each date that it has rows for.
 
     The batches to add are chosen in a table with one row per batch. It is held and counted first,
-    so Spark knows its size and joins the raw rows to it in place as long as it is small.
+    so Spark knows its size and joins the raw rows to it in place as long as it is small. What is held
+    does not read the store: a write to the store would drop it, and the raw rows would be counted again.
 
     Returns the number of batches added by this call.
     """
-    chosen = new_batches(offered, appended_batches(spark, store_path)).persist()
+    offers = first_offers(offered).persist()
     try:
+        chosen = new_batches(offers, appended_batches(spark, store_path))
         added = chosen.count()
         if added:
             valid, rejected = event_ops.split_valid(offered.join(chosen, ["batch_id", "offer"], "left_semi").drop("offer"))
@@ -104,7 +110,7 @@ def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, qua
             done = chosen.select("batch_id", "rows", append_id, F.current_timestamp().alias("appended_at"))
             storage.append_rows(done, f"{store_path}/_appended")
     finally:
-        chosen.unpersist()
+        offers.unpersist()
     return added
 
 
