@@ -328,7 +328,7 @@ def test_batches_are_appended_to_a_loaded_store(spark, odd_dir):
     assert event_store.read_store(spark, f"{run}/store").count() == 2 * loaded
 
 
-def test_offered_rows_are_not_counted_again_after_the_store_is_written(spark):
+def test_an_append_reads_offered_rows_to_count_them_and_for_each_write(spark):
     day = dt.datetime(2025, 4, 2, 8)
     reads = spark.sparkContext.accumulator(0)
 
@@ -343,7 +343,30 @@ def test_offered_rows_are_not_counted_again_after_the_store_is_written(spark):
 
     run = new_run_dir(spark, "test_append_reads")
     paths = (f"{run}/store", f"{run}/rejects")
-    event_store.append_batches(spark, offer(0), *paths)
-    first = reads.value
-    assert event_store.append_batches(spark, offer(1), *paths) == 1
-    assert reads.value == 2 * first
+    for appended in (1, 2):
+        assert event_store.append_batches(spark, offer(appended), *paths) == 1
+        assert reads.value == appended * 3 * 10
+
+
+def test_an_appended_busy_day_is_split_and_its_files_are_sorted(spark):
+    busy = F.expr("timestamp'2025-04-02 00:00:00' + make_dt_interval(0, 0, 0, id * 37 % 86400)")
+    late = F.expr("timestamp'2025-03-01 08:00:00' + make_dt_interval(id % 5)")
+    raw = spark.range(0, 40000, 1, 8).select(
+        F.col("id").alias("user_id"), F.element_at(F.array(*map(F.lit, ("login", "logout", "purchase"))), (F.col("id") % 3 + 1).cast("int")).alias("event_type"),
+        F.lit(None).cast("long").alias("points_spent"), F.when(F.col("id") % 50 == 0, late).otherwise(busy).alias("event_time"),
+        F.lit("2025-04-02 23:00:00").cast("timestamp").alias("ingested_at"), F.lit(1).alias("batch_id"), F.lit(0).alias("offer"),
+    )
+    run, size = new_run_dir(spark, "test_append_busy"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "100k")
+    try:
+        event_store.append_batches(spark, raw, f"{run}/store", f"{run}/rejects")
+    finally:
+        spark.conf.unset(size)
+    stored = event_store.read_store(spark, f"{run}/store")
+    assert stored.select("user_id").distinct().count() == stored.count() == 40000
+    files = {}
+    for r in stored.select("event_date", "event_type", "event_time", F.input_file_name().alias("f"), F.monotonically_increasing_id().alias("at")).orderBy("at").collect():
+        files.setdefault((r.event_date, r.f), []).append((r.event_type, r.event_time))
+    assert all(rows == sorted(rows) for rows in files.values())
+    busy_day = [len(rows) for (day, _), rows in files.items() if day == dt.date(2025, 4, 2)]
+    assert len(busy_day) > 2 and max(busy_day) < 39200 / 2

append_event_batches: write appended rows without a sampling pass

Symptom: Each append read, joined and filtered the offered rows twice for the store and twice for the rejected rows.
Evidence: Both writes were range-partitioned, and Spark reads the whole input of a range partitioning once more to sample its bounds.
Fix: Deal appended rows out by event date, and rejected rows by batch, with a rebalance hint; adaptive execution splits a busy day by its measured size. Loads and snapshots keep their range partitioning. Files stay sorted by type and time, but the files of a split day each hold all event types.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 804 s, shuffle 1.17 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 12.39 -> 6.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3181 -> 2456 s, shuffle 6.98 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 74.58 -> 40.80 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 922 -> 815 s, shuffle 1.15 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 6.77 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,9 +5,11 @@ each file, so date filters prune partitions and type/time filters skip row group
 statistics. Within a date, every load or append has a folder of its own. The list of finished appends,
 ``_appended`` in the store's folder, tells which of them count: what a stopped append left is never read.
 
-Writes are range-partitioned on (event_date, event_type, event_time) before the write: each task
-then holds a contiguous slice, writes one or two date folders instead of one file per date,
-and a busy day is split over several tasks by the range sampler rather than landing in one.
+Loads and snapshots are range-partitioned on (event_date, event_type, event_time) before the write:
+each task then holds a contiguous slice, writes one or two date folders instead of one file per date,
+and a busy day is split over several tasks by the range sampler rather than landing in one. Appends skip
+the sampler, which reads all rows once more: they are dealt out by date, and adaptive execution splits
+a busy day by its measured size.
 """
 
 from __future__ import annotations
@@ -103,10 +105,10 @@ def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, qua
         added = chosen.count()
         if added:
             valid, rejected = event_ops.split_valid(offered.join(chosen, ["batch_id", "offer"], "left_semi").drop("offer"))
-            storage.overwrite_partitions(rejected.repartitionByRange("batch_id", "ingested_at"), quarantine_path, ["batch_id"])
+            storage.overwrite_partitions(rejected.hint("rebalance", "batch_id"), quarantine_path, ["batch_id"])
             append_id = F.lit(uuid4().hex).alias("append_id")
-            rows = _clustered(valid.select(*event_ops.STORE_COLUMNS, append_id)).sortWithinPartitions(*STORE_SORT)
-            storage.append_rows(rows, store_path, PARTITIONS)
+            rows = valid.select(*event_ops.STORE_COLUMNS, append_id).hint("rebalance", "event_date")
+            storage.append_rows(rows.sortWithinPartitions(*STORE_SORT), store_path, PARTITIONS)
             done = chosen.select("batch_id", "rows", append_id, F.current_timestamp().alias("appended_at"))
             storage.append_rows(done, f"{store_path}/_appended")
     finally:
