@@ -83,6 +83,23 @@ def test_cohort_stream_equals_batch_in_any_order(spark, events, reverse):
     )
 
 
+def test_current_flags_take_one_pass_over_the_stored_versions(spark):
+    run, day = new_run_dir(spark, "test_flags_pass"), dt.date(2025, 4, 2)
+    columns = "cohort_date date, user_id long, has_returned int, _version long, second_date date"
+    for version, rows in enumerate([[(day, 1, 0), (day, 2, 0)], [(day, 2, 1)]]):
+        write_batch(spark.createDataFrame([(*r, version, None) for r in rows], columns), f"{run}/flags", version)
+    spark.sparkContext.setJobGroup(run, "read current flags")
+    try:
+        current = cohort_stream.read_current_flags(spark, f"{run}/flags")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(run)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 1, "only the schema is read before the result is asked for"
+    assert sorted(map(tuple, current.collect())) == [(day, 1, 0, 0), (day, 2, 1, 1)]
+    with pytest.raises(ValueError, match="no cohort flags"):
+        cohort_stream.read_current_flags(spark, f"{run}/none")
+
+
 def test_cohort_state_moves_with_late_events(spark):
     base = dt.datetime(2025, 4, 10, 8)
 

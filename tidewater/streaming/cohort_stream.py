@@ -74,8 +74,8 @@ def next_versions(batch_dates: DataFrame, previous: DataFrame | None, version: i
     )
 
 
-def stored_state(spark: SparkSession, flags_path: str, batch_id: int, compacted_path: str | None = None) -> DataFrame | None:
-    """Every stored state row written before ``batch_id``: a compacted snapshot plus newer versions."""
+def stored_state(spark: SparkSession, flags_path: str, batch_id: int | None, compacted_path: str | None = None) -> DataFrame | None:
+    """Every stored state row written before ``batch_id`` (None: by any batch): a compacted snapshot plus newer versions."""
     parts = []
     folded = None
     snapshot = storage.read_existing(spark, compacted_path) if compacted_path else None
@@ -84,7 +84,7 @@ def stored_state(spark: SparkSession, flags_path: str, batch_id: int, compacted_
         parts.append(snapshot.select(*STATE_COLUMNS))
     stored = storage.read_existing(spark, flags_path)
     if stored is not None:
-        versions = earlier_batches(stored, batch_id)
+        versions = stored if batch_id is None else earlier_batches(stored, batch_id)
         if folded is not None:
             versions = versions.where(F.col("batch_id") > F.lit(int(folded)))
         parts.append(versions.select(*STATE_COLUMNS))
@@ -130,6 +130,7 @@ def read_flag_versions(spark: SparkSession, flags_path: str) -> DataFrame:
 
 def read_current_flags(spark: SparkSession, flags_path: str, compacted_path: str | None = None) -> DataFrame:
     """The latest version of every user (from a compacted snapshot plus newer versions, if given)."""
-    high = spark.read.parquet(flags_path).agg(F.max("batch_id")).first()[0]
-    state = stored_state(spark, flags_path, int(high) + 1, compacted_path)
-    return latest_version(state, ["user_id"], "_version").select(*FLAG_COLUMNS)
+    state = stored_state(spark, flags_path, None, compacted_path)
+    if state is None:
+        raise ValueError(f"no cohort flags are stored at {flags_path}")
+    return latest_version(state.select(*FLAG_COLUMNS), ["user_id"], "_version")
