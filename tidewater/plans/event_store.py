append_event_batches: say that a split day gets more files

Symptom: The description of an append promised a file or two for each date.
Evidence: When adaptive execution splits a busy day, that day gets a file from each of its tasks.
Fix: Say so in the description; the code is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 804 s, shuffle 1.17 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 12.39 -> 6.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3181 -> 2456 s, shuffle 6.98 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 74.58 -> 40.80 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 922 -> 815 s, shuffle 1.15 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 6.77 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -91,7 +91,8 @@ def append_batches(spark: SparkSession, offered: DataFrame, store_path: str, qua
     batch may be offered more than once). Batches that the store has are skipped; of a batch
     offered several times in one call only its first offer is used. Rows are written before the
     batches are listed as appended, so after a stop between the two a retry writes them again, and only
-    the retry's files count. An append adds a file or two to each date that it has rows for.
+    the retry's files count. An append adds a file or two to each date that it has rows for, and more
+    where a busy day is split.
 
     The batches to add are chosen in a table with one row per batch. It is held and counted first,
     so Spark knows its size and joins the raw rows to it in place as long as it is small. What is held
